@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, np.ndarray):
+        return _norm(v.tolist())
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, (list, tuple)):
@@ -28,14 +31,28 @@ def rows_of(df: pd.DataFrame, cols):
     return out
 
 
+def _key_part(x):
+    if x is None:
+        return (1, "", 0)
+    if isinstance(x, bool):
+        return (0, "b", int(x))
+    if isinstance(x, (int, float)):
+        return (0, "n", float(x))
+    if isinstance(x, tuple):
+        return (0, "t", tuple(_key_part(y) for y in x))
+    return (0, type(x).__name__, x)
+
+
 def _sort_key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple(_key_part(x) for x in row)
 
 
 def _close(a, b, tol):
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a == b
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
