@@ -83,7 +83,8 @@ def score_table(
     )
 
 
-def _auc_ap_from_table(table: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def auc_ap_from_table(table: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """ROC-AUC and average precision per group from a score table with running tp/fp."""
     agg = table.groupBy(*group_cols).agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
@@ -117,7 +118,7 @@ def ranking_metrics(
     over distinct scores, not a trapezoid) is null without positives.
     """
     table = score_table(labelled, group_cols, score, label, rows_per_bucket=rows_per_bucket)
-    return _auc_ap_from_table(table, group_cols)
+    return auc_ap_from_table(table, group_cols)
 
 
 def roc_auc(labelled: DataFrame, group_cols: Sequence[str], score: str = "churn_proba", **kw) -> DataFrame:
