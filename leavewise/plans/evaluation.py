@@ -216,3 +216,12 @@ def champion_challenger_by_run(
         .otherwise(F.lit(champion))
         .alias("winner"),
     )
+
+
+def model_evaluation_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the per-run, per-model evaluation report as Parquet and return it as read back."""
+    from leavewise.session import work_path
+
+    path = output_path or work_path(spark, "model_evaluation")
+    model_evaluation_by_run(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

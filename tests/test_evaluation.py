@@ -17,6 +17,9 @@ REPORTS = [
     "top_k_recall_by_run",
     "roc_auc_by_segment",
     "select_best_model_by_run",
+    "model_evaluation_by_run",
+    "metrics_report_by_model",
+    "champion_challenger_by_run",
 ]
 
 
@@ -26,3 +29,16 @@ def test_report_matches_sql(spark, name, folder, request):
     d = request.getfixturevalue(folder)
     df = getattr(E, name)(spark, d)
     assert_same_rows(df, duck_for(d), reference_sql(name))
+
+
+def test_evaluation_job_writes_report(spark, sf01):
+    df = E.model_evaluation_job(spark, sf01)
+    assert_same_rows(df, duck_for(sf01), reference_sql("model_evaluation_by_run"))
+
+
+def test_approx_auc_within_tolerance(spark, odd):
+    exact = {(r.batch_id, r.model_name): r.roc_auc for r in E.roc_auc_by_run(spark, odd).collect()}
+    got = E.roc_auc_approx_by_run(spark, odd).collect()
+    assert got and len(got) == sum(v is not None for v in exact.values())
+    for r in got:
+        assert abs(r.roc_auc_approx - exact[(r.batch_id, r.model_name)]) <= 0.005
