@@ -28,9 +28,13 @@ from leavewise.functions.columns import (
 from leavewise.operators.ordering import rank_in_groups, running_totals
 
 
-def valid_scores(scores: DataFrame, proba: str = "churn_proba", key: str = "score_id") -> DataFrame:
-    """Scores with a usable probability, each re-delivered ``key`` counted once."""
-    return scores.where(is_number(F.col(proba))).dropDuplicates([key])
+def valid_scores(scores: DataFrame, proba: str = "churn_proba") -> DataFrame:
+    """Scores with a usable probability, each re-delivered score counted once.
+
+    Re-delivered rows are exact copies, so a hash ``distinct`` over the
+    selected columns (partially aggregated before the shuffle) keeps one.
+    """
+    return scores.where(is_number(F.col(proba))).distinct()
 
 
 def attach_labels(
@@ -44,7 +48,7 @@ def attach_labels(
 
     Repeated customer rows are copies, so one row per key is kept.
     """
-    labels = customers.select(key, F.col(target).cast("int").alias("label"), *extra_cols).dropDuplicates([key])
+    labels = customers.select(key, F.col(target).cast("int").alias("label"), *extra_cols).distinct()
     return scores.join(labels, key, "inner")
 
 

@@ -16,8 +16,8 @@ from leavewise.sources.tables import read_table
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer of the labelled extract."""
-    return read_table(spark, data_dir, "bank_customers").dropDuplicates([CHURN.key])
+    """One row per customer of the labelled extract (repeated rows are exact copies)."""
+    return read_table(spark, data_dir, "bank_customers").distinct()
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
