@@ -15,9 +15,9 @@ followed by a ``VectorAssembler``, so the fitted preprocessing is a plain
 MLlib ``PipelineModel`` that saves, reloads and streams with no custom
 classes.
 
-The exact median uses two passes that never hold a column in one task: a
-quantile sketch brackets the median rank, then only the distinct values
-between the brackets are counted and walked.
+The exact median never holds a column in one task: a quantile sketch
+brackets the median rank, then only the distinct values between the brackets
+are counted and walked.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.functions.columns import nan_to_null, sql_double, sql_string
@@ -47,65 +47,83 @@ def numeric_values(df: DataFrame, numeric_cols: Sequence[str]) -> DataFrame:
     return long.where(F.col("value").isNotNull())
 
 
-def exact_medians(values: DataFrame, group_cols: Sequence[str] = ("feature",), accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """Exact median of ``value`` per group; the mean of the two middle values when even.
+def exact_medians(values: DataFrame, accuracy: int = SKETCH_ACCURACY) -> dict[str, float]:
+    """Exact median of ``value`` per ``feature``; the mean of the two middle values when even.
 
-    Pass 1 counts the values and brackets the median with a quantile sketch
-    (rank error at most m/accuracy).  Pass 2 counts the values below the lower
-    bracket and the distinct values inside the brackets; a running sum over
-    that small table finds the two middle ranks.  Groups where the sketch's
-    bracket misses the middle are recomputed with the full range.
+    Pass 1 counts each feature's values and brackets the median with a
+    quantile sketch (rank error at most m/accuracy).  Pass 2 counts the values
+    below the bracket.  Pass 3 counts the distinct values inside the bracket
+    (about 6 m/accuracy of them, plus ties) and a running sum over that small
+    table finds the two middle ranks.  A feature whose bracket misses the
+    middle, which the sketch's guarantee rules out, is redone with its full
+    range.  Only per-feature numbers reach the driver.
     """
-    group_cols = list(group_cols)
     d = 3.0 / accuracy
-    stats = values.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("m"),
-        F.percentile_approx("value", F.array(F.lit(max(0.0, 0.5 - d)), F.lit(min(1.0, 0.5 + d))), F.lit(accuracy)).alias("_q"),
-        F.min("value").alias("_min"),
-        F.max("value").alias("_max"),
-    )
-    stats = stats.select(*group_cols, "m", F.col("_q")[0].alias("lo"), F.col("_q")[1].alias("hi"), "_min", "_max")
-
-    def pick(bounds: DataFrame) -> DataFrame:
-        v = values.join(F.broadcast(bounds), group_cols, "inner")
-        below = v.groupBy(*group_cols).agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
+    probs = F.array(F.lit(max(0.0, 0.5 - d)), F.lit(min(1.0, 0.5 + d)))
+    stats = {
+        r["feature"]: r
+        for r in values.groupBy("feature")
+        .agg(
+            F.count(F.lit(1)).alias("m"),
+            F.percentile_approx("value", probs, F.lit(accuracy)).alias("q"),
+            F.min("value").alias("lo_all"),
+            F.max("value").alias("hi_all"),
+        )
+        .collect()
+    }
+    bounds = {f: (r["q"][0], r["q"][1]) for f, r in stats.items()}
+    result: dict[str, float] = {}
+    for _ in range(2):
+        if not bounds:
+            break
+        lo = _by_feature({f: b[0] for f, b in bounds.items()})
+        hi = _by_feature({f: b[1] for f, b in bounds.items()})
+        scoped = values.where(F.col("feature").isin(*bounds))
+        below = {
+            r["feature"]: r["below"]
+            for r in scoped.groupBy("feature").agg(F.count_if(F.col("value") < lo).alias("below")).collect()
+        }
         inside = (
-            v.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-            .groupBy(*group_cols, "value")
+            scoped.where((F.col("value") >= lo) & (F.col("value") <= hi))
+            .groupBy("feature", "value")
             .agg(F.count(F.lit(1)).alias("cnt"))
         )
-        w = Window.partitionBy(*group_cols).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        walked = (
-            inside.join(below, group_cols, "inner")
-            .join(F.broadcast(bounds.select(*group_cols, "m")), group_cols, "inner")
-            .withColumn("cum", F.col("below") + F.sum("cnt").over(w))
-        )
-        k1 = ((F.col("m") + 1) / 2).cast("long")
-        k2 = (F.col("m") / 2).cast("long") + 1
-        res = walked.groupBy(*group_cols).agg(
+        w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        walked = inside.withColumn("cum", _by_feature(below) + F.sum("cnt").over(w))
+        m = _by_feature({f: stats[f]["m"] for f in bounds})
+        k1 = ((m + 1) / 2).cast("long")
+        k2 = (m / 2).cast("long") + 1
+        picked = walked.groupBy("feature").agg(
             F.min_by("value", F.when(F.col("cum") >= k1, F.col("cum"))).alias("v1"),
             F.min_by("value", F.when(F.col("cum") >= k2, F.col("cum"))).alias("v2"),
-            F.first("below").alias("below"),
-            F.max("cum").alias("top"),
-            F.first("m").alias("m"),
         )
-        ok = (F.col("below") < k1) & (F.col("top") >= k2) & F.col("v1").isNotNull() & F.col("v2").isNotNull()
-        return res.withColumn("_ok", ok)
-
-    first = pick(stats.select(*group_cols, "m", "lo", "hi"))
-    good = first.where("_ok").select(*group_cols, ((F.col("v1") + F.col("v2")) / 2.0).alias("median"))
-    missed = stats.join(first.where("_ok"), group_cols, "left_anti").select(
-        *group_cols, "m", F.col("_min").alias("lo"), F.col("_max").alias("hi")
-    )
-    second = pick(missed).select(*group_cols, ((F.col("v1") + F.col("v2")) / 2.0).alias("median"))
-    return good.unionByName(second)
+        missed = {}
+        got = {r["feature"]: r for r in picked.collect()}
+        for f in bounds:
+            r = got.get(f)
+            k1_f = (stats[f]["m"] + 1) // 2
+            if r is None or r["v1"] is None or r["v2"] is None or below.get(f, 0) >= k1_f:
+                missed[f] = (stats[f]["lo_all"], stats[f]["hi_all"])
+            else:
+                result[f] = (r["v1"] + r["v2"]) / 2.0
+        bounds = missed
+    return result
+
+
+def _by_feature(values: dict) -> Column:
+    """A literal per feature name, chosen by the row's ``feature``."""
+    expr = None
+    for f, v in values.items():
+        lit = F.lit(v)
+        expr = F.when(F.col("feature") == f, lit) if expr is None else expr.when(F.col("feature") == f, lit)
+    return expr if expr is not None else F.lit(None)
 
 
 def median_fill_values(df: DataFrame, numeric_cols: Sequence[str]) -> DataFrame:
     """(feature, fill_value): the exact median per numeric column, null when all missing."""
-    feats = df.sparkSession.createDataFrame([(c,) for c in numeric_cols], "feature string")
     med = exact_medians(numeric_values(df, numeric_cols))
-    return feats.join(med, "feature", "left").select("feature", F.col("median").alias("fill_value"))
+    rows = [(c, med.get(c)) for c in numeric_cols]
+    return df.sparkSession.createDataFrame(rows, "feature string, fill_value double")
 
 
 def mode_fill_values(df: DataFrame, categorical_cols: Sequence[str]) -> DataFrame:

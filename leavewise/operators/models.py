@@ -68,39 +68,28 @@ class Prepared:
 def prepare(
     rows: DataFrame, schema: FeatureSchema = CHURN, fitted: FittedPreprocessing | None = None, persist: bool = True
 ) -> Prepared:
-    """Fit preprocessing on ``rows`` (unless given) and attach balanced weights."""
+    """Fit preprocessing on ``rows`` (unless given) and attach class-balanced weights.
+
+    The weights come from the per-label counts (at most two rows) and enter
+    the plan as literals; the prepared rows are cached because every fit of a
+    search reads them again.
+    """
     fitted = fitted or fit_preprocessing(rows, schema)
-    weights = balanced_weights(rows, schema.target, "label").select("label", "weight")
+    counts = {int(r[schema.target]): int(r["n_class"]) for r in balanced_weights(rows, schema.target).collect()}
+    n = sum(counts.values())
+    weight = F.lit(None).cast("double")
+    for label, n_class in counts.items():
+        weight = F.when(F.col("label") == label, F.lit(n / (2.0 * n_class))).otherwise(weight)
     labelled = rows.withColumn("label", F.col(schema.target).cast("int"))
-    data = (
-        fitted.pipeline_model()
-        .transform(labelled)
-        .join(F.broadcast(weights), "label", "inner")
-        .select(schema.key, "features", F.col("label").cast("double").alias("label"), "weight")
+    data = fitted.pipeline_model().transform(labelled).select(
+        schema.key, "features", F.col("label").cast("double").alias("label"), weight.alias("weight")
     )
     if persist:
-        data = sized(data).persist(StorageLevel.MEMORY_AND_DISK)
-    weight_sum = float(weights.join(labelled.groupBy("label").count(), "label").select(
-        F.sum(F.col("weight") * F.col("count"))
-    ).first()[0])
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    weight_sum = sum(c * n / (2.0 * c) for c in counts.values())
     return Prepared(data, fitted, weight_sum, len(fitted.feature_names()))
 
 
-ROWS_PER_TRAINING_PARTITION = 200_000
-
-
-def sized(data: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
-    """Training rows in about one partition per ``rows_per_partition`` rows.
-
-    Iterative fits run a job per iteration or tree level; for small inputs
-    task overhead dominates, so the partition count follows the row count.
-    """
-    n = data.count()
-    target = max(1, math.ceil(n / rows_per_partition))
-    current = data.rdd.getNumPartitions()
-    return data.coalesce(target) if target < current else data
-
-
 def make_estimator(kind: str, params: dict, prepared: Prepared, seed: int = 42):
     """An MLlib estimator for candidate ``kind`` with the given settings."""
     if kind == "logreg":
@@ -132,6 +121,7 @@ def make_estimator(kind: str, params: dict, prepared: Prepared, seed: int = 42):
             subsamplingRate=1.0,
             maxBins=int(params.get("max_bins", 255)),
             maxMemoryInMB=int(params.get("max_memory_mb", 1024)),
+            cacheNodeIds=bool(params.get("cache_node_ids", True)),
             seed=seed,
         )
     if kind == "hgb":
@@ -145,6 +135,7 @@ def make_estimator(kind: str, params: dict, prepared: Prepared, seed: int = 42):
             maxBins=int(params.get("max_bins", 255)),
             lossType="logistic",
             maxMemoryInMB=int(params.get("max_memory_mb", 1024)),
+            cacheNodeIds=bool(params.get("cache_node_ids", False)),
             seed=seed,
         )
     if kind == "linear_svc":
