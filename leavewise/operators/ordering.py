@@ -15,6 +15,9 @@ split the global order into balanced, contiguous buckets instead:
 4. A window partitioned by (bucket, group) takes local running sums, and the
    offsets are added back through a broadcast join of the small table.
 
+Inputs of at most ``rows_per_bucket`` rows form one bucket; then the window
+alone gives running sums and totals.
+
 The result is exact whatever the bucket boundaries are; the sample only
 balances the work.
 """
@@ -122,6 +125,8 @@ def running_totals(
     else:
         bucket = F.lit(0)
     b = base.withColumn("_bkt", bucket.cast("int"))
+    if buckets == 1:
+        return _single_bucket(b, group_cols, order_names, sums, lead_cols, with_totals, key_names)
 
     small_aggs = [F.sum(e).alias(name) for name, e in sums.items()]
     if lead_cols:
@@ -172,6 +177,18 @@ def running_totals(
     return joined.withColumns(out).drop(*drop)
 
 
+def _single_bucket(b, group_cols, order_names, sums, lead_cols, with_totals, key_names) -> DataFrame:
+    """All rows fit one bucket: offsets are zero and totals come from the same window."""
+    w = Window.partitionBy(*group_cols).orderBy(*[F.col(k) for k in order_names])
+    wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*group_cols)
+    out = {name: F.sum(e).over(wr) for name, e in sums.items()}
+    if with_totals:
+        out.update({f"{name}_total": F.sum(e).over(whole) for name, e in sums.items()})
+    out.update({f"next_{c}": F.lead(c).over(w) for c in lead_cols})
+    return b.withColumns(out).drop(*key_names, "_bkt")
+
+
 def rank_in_groups(
     df: DataFrame,
     group_cols: Sequence[str],

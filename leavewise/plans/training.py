@@ -132,7 +132,7 @@ def train_job(
         if vauc is not None and (best is None or vauc > results[best][1]):
             best = j
     best = 0 if best is None else best
-    winner, winner_valid = results[best]
+    winner = results[best][0]
     model = winner.model
 
     valid_scores = _labelled(model, valid, schema).persist()
@@ -199,7 +199,6 @@ def train_job(
     valid_scores.unpersist()
     test_scores.unpersist()
     S.mark_done(spark, out.done)
-    _ = winner_valid
     return spark.read.parquet(out.summary)
 
 
