@@ -36,3 +36,25 @@ REPORTS = {
 def test_report_matches_sql(spark, name, folder, request):
     d = request.getfixturevalue(folder)
     assert_same_rows(REPORTS[name](spark, d), duck_for(d), reference_sql(name))
+
+
+def test_approx_median_rank_within_allowed_error(spark, odd):
+    from leavewise.operators.features import numeric_values
+
+    got = {r.feature: r.fill_value for r in FP.approx_median_fill_values(spark, odd).collect()}
+    vals = numeric_values(PP.customers(spark, odd), list(got)).collect()
+    for f, v in got.items():
+        xs = sorted(r.value for r in vals if r.feature == f)
+        m = len(xs)
+        assert v in xs
+        lo, hi = xs.index(v) + 1, m - xs[::-1].index(v)
+        assert min(abs(r - m / 2) for r in (lo, hi)) <= 0.001 * m or lo <= m / 2 <= hi, f
+
+
+def test_exact_median_of_even_count_and_missing(spark):
+    from leavewise.operators.features import exact_medians
+
+    df = spark.createDataFrame(
+        [("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 10.0), ("b", 5.0)], "feature string, value double"
+    )
+    assert exact_medians(df, accuracy=4) == {"a": 2.5, "b": 5.0}
