@@ -123,31 +123,34 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Null when fewer than two such rows exist or either column is constant
     over them; the diagonal is exactly 1 where defined; the matrix is exactly
-    symmetric.  All pairs come from a single aggregation.
+    symmetric.  Each row is unpivoted into its unordered pairs and every pair
+    aggregated at once (partially, before the shuffle), which keeps the
+    aggregate small enough for generated code.
     """
-    vals = {c: nan_to_null(F.col(c)) for c in cols}
-    base = df.select(*[v.alias(c) for c, v in vals.items()])
-    aggs = []
+    base = df.select(*[nan_to_null(F.col(c)).alias(c) for c in cols])
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [
-            F.count_if(both).alias(f"_n{i}"),
-            F.covar_pop(xa, xb).alias(f"_c{i}"),
-            F.stddev_pop(xa).alias(f"_sa{i}"),
-            F.stddev_pop(xb).alias(f"_sb{i}"),
-        ]
-    wide = base.agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        defined = (F.col(f"_n{i}") >= 2) & (F.col(f"_sa{i}") > 0) & (F.col(f"_sb{i}") > 0)
-        value = F.lit(1.0) if a == b else F.col(f"_c{i}") / (F.col(f"_sa{i}") * F.col(f"_sb{i}"))
-        corr = F.when(defined, value)
-        entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), corr.alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), corr.alias("corr")))
-    return wide.select(F.inline(F.array(*entries)))
+    long = base.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y"))
+                    for a, b in pairs
+                ]
+            )
+        )
+    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("k"),
+        F.covar_pop("x", "y").alias("c"),
+        F.stddev_pop("x").alias("sa"),
+        F.stddev_pop("y").alias("sb"),
+    )
+    defined = (F.col("k") >= 2) & (F.col("sa") > 0) & (F.col("sb") > 0)
+    value = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("c") / (F.col("sa") * F.col("sb")))
+    half = stats.select("a", "b", F.when(defined, value).alias("corr"))
+    mirrored = half.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "corr")
+    everything = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "a string, b string")
+    return everything.join(half.unionByName(mirrored), ["a", "b"], "left")
 
 
 def class_values(df: DataFrame, key: str, target: str, column: str, cls: int) -> DataFrame:
