@@ -65,6 +65,7 @@ def score_table(
     *,
     lead: bool = False,
     rows_per_bucket: int | None = None,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """One row per (group, distinct score): pos, neg, and running tp, fp, point.
 
@@ -84,6 +85,7 @@ def score_table(
         {"tp": F.col("pos"), "fp": F.col("neg"), "point": F.lit(1)},
         lead_cols=("pos", "neg") if lead else (),
         rows_per_bucket=rows_per_bucket,
+        row_bound=row_bound,
     )
 
 
@@ -115,13 +117,14 @@ def ranking_metrics(
     score: str = "churn_proba",
     label: str = "label",
     rows_per_bucket: int | None = None,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Per group: n, positives, roc_auc (ties count half) and average_precision.
 
     roc_auc is null when a class is absent; average precision (the step sum
     over distinct scores, not a trapezoid) is null without positives.
     """
-    table = score_table(labelled, group_cols, score, label, rows_per_bucket=rows_per_bucket)
+    table = score_table(labelled, group_cols, score, label, rows_per_bucket=rows_per_bucket, row_bound=row_bound)
     return auc_ap_from_table(table, group_cols)
 
 
@@ -240,6 +243,7 @@ def roc_curve(
     score: str = "churn_proba",
     label: str = "label",
     rows_per_bucket: int | None = None,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """ROC points per group: origin, then each distinct score from the top.
 
@@ -247,7 +251,9 @@ def roc_curve(
     difference there, i.e. when the next score adds the same (pos, neg) as
     this one.  Groups lacking a class are left out.
     """
-    table = score_table(labelled, group_cols, score, label, lead=True, rows_per_bucket=rows_per_bucket)
+    table = score_table(
+        labelled, group_cols, score, label, lead=True, rows_per_bucket=rows_per_bucket, row_bound=row_bound
+    )
     table = table.where((F.col("tp_total") > 0) & (F.col("fp_total") > 0))
     keep = (
         (F.col("point") == 1)
@@ -257,7 +263,13 @@ def roc_curve(
     )
     kept = table.where(keep).select(*group_cols, score, "tp", "fp", "tp_total", "fp_total")
     renumbered = running_totals(
-        kept, group_cols, [(score, False)], {"point": F.lit(1)}, with_totals=False, rows_per_bucket=rows_per_bucket
+        kept,
+        group_cols,
+        [(score, False)],
+        {"point": F.lit(1)},
+        with_totals=False,
+        rows_per_bucket=rows_per_bucket,
+        row_bound=row_bound,
     )
     points = renumbered.select(
         *group_cols,
@@ -282,9 +294,10 @@ def pr_curve(
     score: str = "churn_proba",
     label: str = "label",
     rows_per_bucket: int | None = None,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Precision-recall points per group, one per distinct score, plus (recall 0, precision 1)."""
-    table = score_table(labelled, group_cols, score, label, rows_per_bucket=rows_per_bucket)
+    table = score_table(labelled, group_cols, score, label, rows_per_bucket=rows_per_bucket, row_bound=row_bound)
     table = table.where(F.col("tp_total") > 0)
     points = table.select(
         *group_cols,
@@ -311,9 +324,10 @@ def ranked(
     group_cols: Sequence[str],
     order: Sequence[tuple[str, bool]] = RANK_ORDER,
     rows_per_bucket: int | None = None,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Rows with ``rank`` (1 = highest risk) and ``n`` (group size)."""
-    return rank_in_groups(df, group_cols, order, "rank", rows_per_bucket=rows_per_bucket)
+    return rank_in_groups(df, group_cols, order, "rank", rows_per_bucket=rows_per_bucket, row_bound=row_bound)
 
 
 def top_k_recall(
@@ -322,9 +336,10 @@ def top_k_recall(
     fractions: Sequence[float] = (0.05, 0.10, 0.20),
     order: Sequence[tuple[str, bool]] = RANK_ORDER,
     rows_per_bucket: int | None = None,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Share of all positives among the k = max(1, ceil(n * f)) highest scores, per group and f."""
-    r = ranked(labelled, group_cols, order, rows_per_bucket)
+    r = ranked(labelled, group_cols, order, rows_per_bucket, row_bound)
     aggs = [F.sum("label").alias("positives"), F.first("n").alias("n")]
     for i, f in enumerate(fractions):
         k = F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(float(f))).cast("long"))

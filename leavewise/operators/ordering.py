@@ -79,6 +79,7 @@ def running_totals(
     with_totals: bool = True,
     rows_per_bucket: int | None = None,
     seed: int = 42,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Inclusive running sums within each group, in the given order.
 
@@ -89,7 +90,9 @@ def running_totals(
     ``with_totals``, ``name + '_total'`` (the group's total).  For each column
     ``c`` in ``lead_cols`` it gets ``next_c``, the value on the next row of the
     group (null on the last row).  Group columns may hold nulls; a null is its
-    own group.
+    own group.  ``row_bound``, an upper bound on the input's rows known for
+    free (such as the row count of the table it derives from), lets a small
+    input skip the counting pass.
     """
     rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
     group_cols = list(group_cols)
@@ -106,6 +109,9 @@ def running_totals(
     sum_names = list(sums)
 
     base = df.withColumns(key_exprs)
+    if row_bound is not None and row_bound <= rows_per_bucket:
+        b = base.withColumn("_bkt", F.lit(0))
+        return _single_bucket(b, group_cols, order_names, sums, lead_cols, with_totals, key_names)
     group_count = F.approx_count_distinct(F.struct(*[F.col(g) for g in group_cols])) if group_cols else F.lit(1)
     n, groups = base.agg(F.count(F.lit(1)), group_count).first()
     n = int(n or 0)
@@ -197,6 +203,7 @@ def rank_in_groups(
     *,
     rows_per_bucket: int | None = None,
     seed: int = 42,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """1-based row number within each group in the given order, plus ``n``, the group size.
 
@@ -204,6 +211,6 @@ def rank_in_groups(
     that ranks are fully determined (e.g. score descending, then keys).
     """
     out = running_totals(
-        df, group_cols, order, {name: F.lit(1)}, rows_per_bucket=rows_per_bucket, seed=seed
+        df, group_cols, order, {name: F.lit(1)}, rows_per_bucket=rows_per_bucket, seed=seed, row_bound=row_bound
     )
     return out.withColumnRenamed(f"{name}_total", "n")

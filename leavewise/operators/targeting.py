@@ -64,10 +64,14 @@ def one_scenario(scenarios: DataFrame, name: str) -> tuple[float, float, float]:
 
 
 def ranked_scores(
-    scores: DataFrame, group_cols: Sequence[str], order=SCORE_ORDER, rows_per_bucket: int | None = None
+    scores: DataFrame,
+    group_cols: Sequence[str],
+    order=SCORE_ORDER,
+    rows_per_bucket: int | None = None,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Scores with ``rank`` (1 = highest risk) and ``n`` (group size)."""
-    return rank_in_groups(scores, group_cols, order, "rank", rows_per_bucket=rows_per_bucket)
+    return rank_in_groups(scores, group_cols, order, "rank", rows_per_bucket=rows_per_bucket, row_bound=row_bound)
 
 
 def top_fraction_k(n: Column, fraction: float) -> Column:
