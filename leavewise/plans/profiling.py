@@ -88,3 +88,27 @@ def thresholded_scores(spark: SparkSession, data_dir: str, threshold: float = 0.
     )
 
 
+
+
+def profile_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the four profile tables of the labelled extract; one row per table written.
+
+    The de-duplicated customers are written once first, so the four profiles
+    read a compact copy instead of repeating the de-duplication.
+    """
+    from leavewise.session import work_path
+
+    out = (output_dir or work_path(spark, "profile")).rstrip("/")
+    customers(spark, data_dir).write.mode("overwrite").parquet(f"{out}/customers")
+    rows = spark.read.parquet(f"{out}/customers")
+    tables = {
+        "class_balance": PR.class_balance(rows, CHURN.target),
+        "segment_rates": PR.segment_rates(rows, CHURN.categorical_cols, CHURN.target),
+        "class_histograms": PR.class_histograms(rows, CHURN.numeric_cols, CHURN.target),
+        "correlation_matrix": PR.correlation_matrix(rows, list(CHURN.numeric_cols) + [CHURN.target]),
+    }
+    written = []
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        written.append((name, f"{out}/{name}", spark.read.parquet(f"{out}/{name}").count()))
+    return spark.createDataFrame(written, "profile string, path string, rows long")

@@ -3,7 +3,7 @@ import pytest
 from compare import assert_same_rows
 from conftest import duck_for
 from leavewise.plans import evaluation as E
-from leavewise.plans import reference_sql
+from leavewise.plans import result_sql
 
 REPORTS = [
     "roc_auc_by_run",
@@ -28,12 +28,12 @@ REPORTS = [
 def test_report_matches_sql(spark, name, folder, request):
     d = request.getfixturevalue(folder)
     df = getattr(E, name)(spark, d)
-    assert_same_rows(df, duck_for(d), reference_sql(name))
+    assert_same_rows(df, duck_for(d), result_sql(name))
 
 
 def test_evaluation_job_writes_report(spark, sf01):
     df = E.model_evaluation_job(spark, sf01)
-    assert_same_rows(df, duck_for(sf01), reference_sql("model_evaluation_by_run"))
+    assert_same_rows(df, duck_for(sf01), result_sql("model_evaluation_by_run"))
 
 
 def test_approx_auc_within_tolerance(spark, odd):

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from conftest import duck_for
 from leavewise.plans import ingest as I
-from leavewise.plans import reference_sql
+from leavewise.plans import result_sql
 from leavewise.schema import TRAINING_TYPES
 from leavewise.sources import csv as C
 
@@ -19,7 +19,7 @@ REPORTS = {
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_report_matches_sql(spark, name, folder, request):
     d = request.getfixturevalue(folder)
-    assert_same_rows(REPORTS[name](spark, d), duck_for(d), reference_sql(name))
+    assert_same_rows(REPORTS[name](spark, d), duck_for(d), result_sql(name))
 
 
 def test_quoting_and_tokens(spark):

@@ -5,7 +5,7 @@ from compare import assert_same_rows
 from conftest import duck_for
 from leavewise.plans import features as FP
 from leavewise.plans import profiling as PP
-from leavewise.plans import reference_sql
+from leavewise.plans import result_sql
 
 REPORTS = {
     "class_balance": PP.class_balance,
@@ -35,7 +35,7 @@ REPORTS = {
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_report_matches_sql(spark, name, folder, request):
     d = request.getfixturevalue(folder)
-    assert_same_rows(REPORTS[name](spark, d), duck_for(d), reference_sql(name))
+    assert_same_rows(REPORTS[name](spark, d), duck_for(d), result_sql(name))
 
 
 def test_approx_median_rank_within_allowed_error(spark, odd):
@@ -58,3 +58,10 @@ def test_exact_median_of_even_count_and_missing(spark):
         [("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 10.0), ("b", 5.0)], "feature string, value double"
     )
     assert exact_medians(df, accuracy=4) == {"a": 2.5, "b": 5.0}
+
+
+def test_profile_job_writes_the_four_tables(spark, sf01, tmp_path):
+    got = {r.profile: r.rows for r in PP.profile_job(spark, sf01, str(tmp_path / "p")).collect()}
+    assert got["class_balance"] == 2 and got["correlation_matrix"] == 81
+    assert got["segment_rates"] == PP.segment_rates(spark, sf01).count()
+    assert got["class_histograms"] == PP.class_histograms(spark, sf01).count()
