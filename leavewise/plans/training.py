@@ -40,7 +40,7 @@ from leavewise.operators.explain import odds_ratios, permutation_importance
 from leavewise.operators.sampling import stratified_split
 from leavewise.operators.tuning import CANDIDATES, SEARCH_SPACES, compare_candidates, params_text
 from leavewise.schema import CHURN, FeatureSchema
-from leavewise.session import work_path
+from leavewise.session import code_version, work_path
 from leavewise.sources import stores as S
 from leavewise.sources.tables import read_table
 from leavewise.sources.validation import require_scoring_columns
@@ -84,7 +84,7 @@ def train_job(
     seed: int = 42,
     n_iter: int = 12,
     folds: int = 5,
-    parallelism: int = 8,
+    parallelism: int = 12,
     spaces: dict | None = None,
     schema: FeatureSchema = CHURN,
 ) -> DataFrame:
@@ -232,7 +232,8 @@ def score_job(
 
 
 def run_folder(spark: SparkSession, data_dir: str, seed: int = 42) -> RunPaths:
-    tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{seed}".encode()).hexdigest()[:16]
+    """Where the stored run of a folder and seed lives; keyed by the code version too."""
+    tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{seed}|{code_version()}".encode()).hexdigest()[:16]
     return RunPaths(work_path(spark, f"training-run-{tag}", fresh=False))
 
 

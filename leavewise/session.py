@@ -3,14 +3,17 @@
 Jobs that write intermediate tables or stream progress put them under the
 folder the cluster names in ``spark.checkpoint.dir``.  Only when that setting
 is absent and Spark runs in local mode (tests, a laptop) does the package pick
-a fresh scratch folder itself.
+a scratch folder itself, one per user in the system's temporary folder.
 """
 
 from __future__ import annotations
 
+import getpass
+import hashlib
 import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -48,11 +51,22 @@ def checkpoint_root(spark: SparkSession) -> str:
         return sc.getCheckpointDir() or root
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
-    root = tempfile.mkdtemp(prefix="leavewise-")
+    root = os.path.join(tempfile.gettempdir(), f"leavewise-{getpass.getuser()}")
+    os.makedirs(root, exist_ok=True)
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir()
 
 
+def code_version() -> str:
+    """A hash of this package's source, so stored results never outlive the code that made them."""
+    h = hashlib.sha1()
+    for p in sorted(Path(__file__).resolve().parent.rglob("*")):
+        if p.suffix in (".py", ".sql"):
+            h.update(p.name.encode())
+            h.update(p.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder under the checkpoint root for one job's outputs.
 
