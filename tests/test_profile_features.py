@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from conftest import duck_for
