@@ -19,12 +19,12 @@ from leavewise.sources.tables import read_table
 
 def median_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact training median per numeric feature (null when all missing)."""
-    return FE.median_fill_values(customers(spark, data_dir), CHURN.numeric_cols)
+    return FE.median_fill_values(customers(spark, data_dir, CHURN.numeric_cols), CHURN.numeric_cols)
 
 
 def approx_median_fill_values(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Sketch median per numeric feature, rank error at most m/accuracy."""
-    df = customers(spark, data_dir)
+    df = customers(spark, data_dir, CHURN.numeric_cols)
     feats = spark.createDataFrame([(c,) for c in CHURN.numeric_cols], "feature string")
     med = approx_median(FE.numeric_values(df, CHURN.numeric_cols), ["feature"], accuracy=accuracy)
     return feats.join(med, "feature", "left").select("feature", F.col("fill_value").cast("double"))
@@ -32,7 +32,7 @@ def approx_median_fill_values(spark: SparkSession, data_dir: str, accuracy: int
 
 def mode_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent stored value per categorical feature, smallest on ties."""
-    return FE.mode_fill_values(customers(spark, data_dir), CHURN.categorical_cols)
+    return FE.mode_fill_values(customers(spark, data_dir, CHURN.categorical_cols), CHURN.categorical_cols)
 
 
 def standardized_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request values of each categorical feature never seen in training, with counts."""
-    seen = FE.category_values(customers(spark, data_dir), CHURN.categorical_cols)
+    seen = FE.category_values(customers(spark, data_dir, CHURN.categorical_cols), CHURN.categorical_cols)
     req = read_table(spark, data_dir, "scoring_requests")
     long = req.select(
         "batch_id",
@@ -93,7 +93,7 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_assignment(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Seeded 70/15/15 stratified split of the customers."""
-    df = customers(spark, data_dir).select(CHURN.key, F.col(CHURN.target).cast("int").alias(CHURN.target))
+    df = customers(spark, data_dir, [CHURN.target]).select(CHURN.key, F.col(CHURN.target).cast("int").alias(CHURN.target))
     return stratified_split(df, CHURN.key, CHURN.target, seed).select(CHURN.key, CHURN.target, "split")
 
 

@@ -15,44 +15,59 @@ from leavewise.schema import CHURN
 from leavewise.sources.tables import read_table
 
 
-def customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer of the labelled extract (repeated rows are exact copies)."""
-    return read_table(spark, data_dir, "bank_customers").distinct()
+def customers(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """One row per customer of the labelled extract (repeated rows are exact copies).
+
+    With ``columns``, only the key and those columns are read and shuffled:
+    copies agree on every column, so de-duplicating the projection keeps
+    exactly one row per customer.
+    """
+    df = read_table(spark, data_dir, "bank_customers")
+    if columns is not None:
+        df = df.select(CHURN.key, *[c for c in columns if c != CHURN.key])
+    return df.distinct()
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per churn label."""
-    return PR.class_balance(customers(spark, data_dir), CHURN.target)
+    return PR.class_balance(customers(spark, data_dir, [CHURN.target]), CHURN.target)
 
 
 def segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate per stored value of each categorical column, ranked within the column."""
-    return PR.segment_rates(customers(spark, data_dir), CHURN.categorical_cols, CHURN.target)
+    return PR.segment_rates(
+        customers(spark, data_dir, [*CHURN.categorical_cols, CHURN.target]), CHURN.categorical_cols, CHURN.target
+    )
 
 
 def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-width histograms per numeric column and churn class, each class over its own range."""
-    return PR.class_histograms(customers(spark, data_dir), CHURN.numeric_cols, CHURN.target)
+    return PR.class_histograms(
+        customers(spark, data_dir, [*CHURN.numeric_cols, CHURN.target]), CHURN.numeric_cols, CHURN.target
+    )
 
 
 def class_histograms_shared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-width histograms per numeric column and class over one shared range."""
-    return PR.class_histograms(customers(spark, data_dir), CHURN.numeric_cols, CHURN.target, shared_edges=True)
+    return PR.class_histograms(
+        customers(spark, data_dir, [*CHURN.numeric_cols, CHURN.target]), CHURN.numeric_cols, CHURN.target, shared_edges=True
+    )
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of numeric columns and the label."""
-    return PR.correlation_matrix(customers(spark, data_dir), list(CHURN.numeric_cols) + [CHURN.target])
+    cols = list(CHURN.numeric_cols) + [CHURN.target]
+    return PR.correlation_matrix(customers(spark, data_dir, cols), cols)
 
 
 def churned_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-missing balances of the customers who left, as their distribution uses them."""
-    return PR.class_values(customers(spark, data_dir), CHURN.key, CHURN.target, "Balance", 1)
+    return PR.class_values(customers(spark, data_dir, [CHURN.target, "Balance"]), CHURN.key, CHURN.target, "Balance", 1)
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balanced row weights n / (2 * n_class) per label."""
-    return PR.balanced_weights(customers(spark, data_dir), CHURN.target)
+    return PR.balanced_weights(customers(spark, data_dir, [CHURN.target]), CHURN.target)
 
 
 def label_projection(spark: SparkSession, data_dir: str) -> DataFrame:
