@@ -80,3 +80,33 @@ def test_missing_training_column_is_named(spark):
         assert "'x'" in str(e) and "age" in str(e)
     else:
         raise AssertionError("a missing column must fail")
+
+
+def test_scoring_stops_when_a_required_column_is_absent(spark, sf01):
+    from leavewise.schema import CHURN
+    from leavewise.sources.tables import read_table
+    from leavewise.sources.validation import require_scoring_columns
+
+    req = read_table(spark, sf01, "scoring_requests")
+    require_scoring_columns(req, CHURN)
+    try:
+        require_scoring_columns(req.drop("Tenure"), CHURN)
+    except ValueError as e:
+        assert "Tenure" in str(e)
+    else:
+        raise AssertionError("a missing feature column must stop scoring")
+
+
+def test_manifest_round_trip(spark, tmp_path):
+    from leavewise.schema import CHURN
+
+    path = str(tmp_path / "manifest")
+    S.write_manifest(spark, CHURN, path)
+    S.write_manifest(spark, CHURN, path)
+    back = S.read_manifest(spark, path)
+    assert (back.target, back.drop_cols, back.categorical_cols, back.numeric_cols) == (
+        CHURN.target,
+        CHURN.drop_cols,
+        CHURN.categorical_cols,
+        CHURN.numeric_cols,
+    )
