@@ -9,6 +9,7 @@ back by position.  Decoding joins the ids with the vocabulary's pieces.
 from __future__ import annotations
 
 import hashlib
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 5_000
 TEXTS_AT_ONCE = 4_000
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str):
+    """The tokenizer, without threads of its own: Spark already runs a task on every core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
