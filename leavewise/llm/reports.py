@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leavewise.llm import bpe, exact_dedup, language_id, minhash, mixing, quality, vector_search
+from leavewise.llm import bpe, exact_dedup, katz, language_id, minhash, mixing, quality, vector_search
 from leavewise.session import work_path
 from leavewise.sources.tables import read_table
 
@@ -72,3 +72,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled good, and whether it is kept."""
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     return quality.assess(read_table(spark, data_dir, "documents"), good)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a word-pair model of six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold(7) == 2
+    scored = katz.score(docs, katz.fit(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
