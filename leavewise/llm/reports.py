@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leavewise.llm import bpe, exact_dedup, katz, language_id, minhash, mixing, quality, vector_search
+from leavewise.llm import bpe, exact_dedup, katz, language_id, minhash, mixing, quality, repeats, vector_search
 from leavewise.session import work_path
 from leavewise.sources.tables import read_table
 
@@ -80,3 +80,9 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(7) == 2
     scored = katz.score(docs, katz.fit(docs.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without the passages that occur earlier in the corpus."""
+    cut = repeats.without_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
