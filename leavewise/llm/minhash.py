@@ -6,7 +6,7 @@ ones that a fixed random sequence names (optimal densification).  Six bins form
 a band; documents equal in one of the 42 bands are candidates.  A bucket of n
 candidates gives n - 1 pairs, all with the bucket's centre.  Each pair is
 confirmed on the full shingle sets.  Rounds with other centres follow between
-groups that are still apart, until a round finds no pair to confirm.
+groups that are still apart, until a round confirms no pair.
 
 Two sets with similarity 0.8 share no band with a probability of 3e-6.
 """
@@ -26,6 +26,7 @@ from leavewise.llm.words import shingles, word_hashes
 
 BANDS, ROWS = 42, 6
 BINS = BANDS * ROWS
+CENTRES = 6
 _PROBES = mixed(np.arange(64 * BINS, dtype=np.uint64) + np.uint64(1 << 40)).reshape(64, BINS) % np.uint64(BINS)
 
 
@@ -73,7 +74,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInPandas(run, "doc_id long, n_shingles long, set_hash long, sketch binary, bands array<long>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets have a similarity of ``percent`` or more."""
 
     @F.pandas_udf("boolean")
@@ -85,8 +86,6 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             out.append(100 * common >= percent * (len(x) + len(y) - common))
         return pd.Series(out, dtype=bool)
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.join(named, "doc_id", "left_semi"), "candidate-texts")
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(left, "a").join(right, "b").where(alike("text_a", "text_b")).select("a", "b")
@@ -136,20 +135,17 @@ def near_duplicates(
     bucketed = firsts.select(F.explode("bands").alias("bucket"), "doc_id")
     centres = bucketed.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(bucketed.join(centres, "bucket").select("bucket", "doc_id", "centre"), "bucket-members")
+    texts = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
     pairs = members.where("centre <> doc_id").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
-    tested, links, turn = None, None, 0
+    links, turn = None, 0
     while True:
-        pairs = stored(_possible(pairs, firsts, percent), "pairs")
-        if pairs.isEmpty():
-            break
-        new = stored(_confirmed(pairs, docs, shingle_words, percent), "confirmed")
-        tested = pairs if tested is None else tested.union(pairs)
+        new = stored(_confirmed(stored(_possible(pairs, firsts, percent), "pairs"), texts, shingle_words, percent), "confirmed")
         if new.isEmpty():
             break
         links = new if links is None else links.union(new)
-        groups = stored(components(links), "groups")
+        groups = components(links)
         turn += 1
-        pairs = _between_groups(members, groups, turn).join(tested, ["a", "b"], "left_anti")
+        pairs = _between_groups(members, groups, turn)
 
     result = sketches.join(sets, ["set_hash", "n_shingles"], "left")
     if links is None:
@@ -161,12 +157,19 @@ def near_duplicates(
 
 
 def _between_groups(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each bucket's members with a new centre, where the two are in different groups."""
+    """Pairs of each bucket's members with a few new centres, where the two are in different groups."""
     grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    centre = F.min(F.struct(F.xxhash64(F.lit(turn), "doc_id").alias("place"), "doc_id", "component")).alias("centre")
-    apart = grouped.groupBy("bucket").agg(centre, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    centres = F.array_distinct(
+        F.array(*[F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(i), "doc_id"), "doc_id", "component")) for i in range(CENTRES)])
+    )
+    apart = (
+        grouped.groupBy("bucket")
+        .agg(centres.alias("centres"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high")
+        .select("bucket", F.explode("centres").alias("centre"))
+    )
     return (
         grouped.join(apart, "bucket")
         .where("component <> centre.component")
