@@ -41,6 +41,8 @@ from leavewise.operators.profile import balanced_weights
 from leavewise.schema import CHURN, FeatureSchema
 
 MAX_TREE_DEPTH = 30
+ROWS_PER_PARTITION = 50_000
+MODEL_COLUMNS = ("features", "rawPrediction", "probability", "prediction")
 LEAVES_TO_DEPTH = {15: 4, 31: 5, 63: 6}
 
 # Settings of the candidates when they are fitted without a search.
@@ -72,7 +74,9 @@ def prepare(
 
     The weights come from the per-label counts (at most two rows) and enter
     the plan as literals; the prepared rows are cached because every fit of a
-    search reads them again.
+    search reads them again.  They lie in partitions of about 50,000 rows: every
+    level of a tree is a job over all partitions, so small ones cost more than
+    they save.
     """
     fitted = fitted or fit_preprocessing(rows, schema)
     counts = {int(r[schema.target]): int(r["n_class"]) for r in balanced_weights(rows, schema.target).collect()}
@@ -84,6 +88,7 @@ def prepare(
     data = fitted.pipeline_model().transform(labelled).select(
         schema.key, "features", F.col("label").cast("double").alias("label"), weight.alias("weight")
     )
+    data = data.coalesce(max(1, math.ceil(n / ROWS_PER_PARTITION)))
     if persist:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
     weight_sum = sum(c * n / (2.0 * c) for c in counts.values())
@@ -155,9 +160,20 @@ def fit_pipeline(rows: DataFrame, kind: str, params: dict | None = None, schema:
     return fit(kind, DEFAULTS.get(kind, {}) | (params or {}), prepared, seed), prepared
 
 
+def _transformed(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """The model's columns beside ``_input``, a struct of all input columns, whatever their names."""
+    every = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_input")
+    read = [F.col(f"`{c}`") for c in df.columns if c not in MODEL_COLUMNS and c != "_input"]
+    return model.transform(df.select(every, *read))
+
+
 def churn_probability(model: PipelineModel, df: DataFrame, output: str = "churn_proba") -> DataFrame:
-    """Append the probability of class 1; margin-only models go through the logistic function."""
-    scored = model.transform(df)
+    """Append the probability of class 1; margin-only models go through the logistic function.
+
+    Extra input columns of any name pass through unchanged; one named like
+    ``output`` is replaced.
+    """
+    scored = _transformed(model, df)
     if "probability" in scored.columns:
         p = vector_to_array(F.col("probability"))[1]
     elif "rawPrediction" in scored.columns:
@@ -165,16 +181,14 @@ def churn_probability(model: PipelineModel, df: DataFrame, output: str = "churn_
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
     else:
         raise TypeError("model gives neither a probability nor a margin")
-    internal = [c for c in scored.columns if c not in df.columns]
-    return scored.withColumn(output, p).drop(*internal)
+    return scored.select(*[F.col(f"_input.`{c}`") for c in df.columns if c != output], p.alias(output))
 
 
 def margin_and_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
     """The class-1 margin and its logistic transform, for margin-only models."""
-    scored = model.transform(df)
     m = vector_to_array(F.col("rawPrediction"))[1]
-    internal = [c for c in scored.columns if c not in df.columns]
-    return scored.withColumns({"margin": m, "churn_proba": F.lit(1.0) / (F.lit(1.0) + F.exp(-m))}).drop(*internal)
+    kept = [F.col(f"_input.`{c}`") for c in df.columns if c not in ("margin", "churn_proba")]
+    return _transformed(model, df).select(*kept, m.alias("margin"), (F.lit(1.0) / (F.lit(1.0) + F.exp(-m))).alias("churn_proba"))
 
 
 def classifier_of(model: PipelineModel):
