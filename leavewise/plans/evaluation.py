@@ -206,12 +206,12 @@ def champion_challenger_by_run(
         F.max(F.when(F.col("model_name") == champion, F.col("positives"))).alias("positives"),
         F.max(F.when(F.col("model_name") == champion, F.col("roc_auc"))).alias("auc_hgb"),
         F.max(F.when(F.col("model_name") == challenger, F.col("roc_auc"))).alias("auc_challenger"),
-        F.count(F.lit(1)).alias("_models"),
     )
-    return wide.where(F.col("_models") == 2).select(
+    runs = both.select("batch_id").distinct()
+    return runs.join(wide, "batch_id", "left").select(
         "batch_id",
-        "n",
-        "positives",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
         "auc_hgb",
         "auc_challenger",
         F.when(

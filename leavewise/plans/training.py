@@ -228,18 +228,25 @@ def score_job(
     return spark.read.parquet(output_path)
 
 
-# Training runs stored for the reports below, by table folder and seed.
+# Training runs stored for the reports below, by the rows they were trained on and the seed.
 
 
-def run_folder(spark: SparkSession, data_dir: str, seed: int = 42) -> RunPaths:
-    """Where the stored run of a folder and seed lives; keyed by the code version too."""
-    tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{seed}|{code_version()}".encode()).hexdigest()[:16]
-    return RunPaths(work_path(spark, f"training-run-{tag}", fresh=False))
+def run_folder(spark: SparkSession, customers: DataFrame, seed: int = 42) -> RunPaths:
+    """Where the run trained on exactly these rows, with this seed and code, is stored.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, where later
+    sessions find it too.  Changed rows lead to another folder, so to a new run.
+    """
+    rows = customers.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*customers.columns).cast("decimal(38,0)"))).first()
+    tag = hashlib.sha1(f"{tuple(rows)}|{customers.columns}|{seed}|{code_version()}".encode()).hexdigest()[:16]
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    return RunPaths(f"{shared.rstrip('/')}/training-run-{tag}" if shared else work_path(spark, f"training-run-{tag}", fresh=False))
 
 
 def stored_run(spark: SparkSession, data_dir: str, seed: int = 42, **kw) -> RunPaths:
     """The training run on the folder's labelled extract, run now unless already stored."""
-    out = run_folder(spark, data_dir, seed)
+    customers = read_table(spark, data_dir, "bank_customers")
+    out = run_folder(spark, customers, seed)
     if not S.exists(spark, out.done):
-        train_job(spark, read_table(spark, data_dir, "bank_customers"), out.root, seed=seed, **kw)
+        train_job(spark, customers, out.root, seed=seed, **kw)
     return out

@@ -32,6 +32,13 @@ def test_small_training_run_stores_and_selects(spark, run):
     assert searched.count() == 4 and searched.where("mean_cv_auc is null").count() == 0
 
 
+def test_changed_rows_lead_to_another_stored_run(spark, sf01):
+    customers = read_table(spark, sf01, "bank_customers")
+    same, changed = customers.repartition(3), customers.withColumn("Age", F.col("Age") + (F.col("RowNumber") == 1).cast("int"))
+    roots = [training.run_folder(spark, c).root for c in (customers, same, changed)]
+    assert roots[0] == roots[1] != roots[2]
+
+
 def test_extra_columns_do_not_affect_scores(spark, sf01, run):
     out, _ = run
     requests = read_table(spark, sf01, "scoring_requests").limit(200).cache()
