@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType
 
 WORDS_AT_ONCE = 5_000
 TEXTS_AT_ONCE = 4_000
+MARK = "\x01"
 
 
 @lru_cache(maxsize=2)
@@ -42,13 +43,28 @@ def _definition(tokenizer_path: str) -> str:
 
 
 def _encode_distinct(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all words side by side, and how many each word has."""
-    ids, lengths = [np.empty(0, np.int32)], []
+    """The ids of all words side by side, and how many each word has.
+
+    A call costs more than a short word, so words are encoded twenty at a time,
+    each followed by a control character whose single id marks the word's end.
+    Words near one that holds this character are encoded one by one.
+    """
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
     for at in range(0, len(words), WORDS_AT_ONCE):
-        for found in tokenizer.encode_batch(words[at : at + WORDS_AT_ONCE], add_special_tokens=False):
-            ids.append(np.array(found.ids, np.int32))
-            lengths.append(len(found.ids))
-    return np.concatenate(ids), np.array(lengths, np.int64)
+        part = words[at : at + WORDS_AT_ONCE]
+        together = len(mark) == 1 and not any(MARK in w for w in part)
+        texts = [f" {MARK} ".join([*part[i : i + 20], ""]) for i in range(0, len(part), 20)] if together else part
+        found = [np.array(e.ids, np.int32) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        if together:
+            every = np.concatenate(found)
+            ends = np.flatnonzero(every == mark[0])
+            ids.append(every[every != mark[0]])
+            lengths.append(np.diff(ends, prepend=-1) - 1)
+        else:
+            ids += found
+            lengths.append(np.array([len(f) for f in found], np.int64))
+    return np.concatenate(ids), np.concatenate(lengths)
 
 
 def _encode_texts(tokenizer, texts: pa.ListArray) -> pa.ListArray:

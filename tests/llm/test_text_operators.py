@@ -43,7 +43,7 @@ def test_bpe_equals_the_library(spark, odd_texts):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [*odd_texts, "a<|endoftext|>b it's", "é   x\x85y  z"]
+    texts = [*odd_texts, "a<|endoftext|>b it's", "a\x01b \x01 c", "é   x\x85y  z"]
     tokenizer = Tokenizer.from_file(path)
     rows = bpe.decode(bpe.encode(make_docs(spark, texts), path), path).withColumn("digest", bpe.ids_sha256("token_ids")).collect()
     for r in rows:
