@@ -64,8 +64,7 @@ def score_table(
     label: str = "label",
     *,
     lead: bool = False,
-    rows_per_bucket: int | None = None,
-    row_bound: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per (group, distinct score): pos, neg, and running tp, fp, point.
 
@@ -84,8 +83,7 @@ def score_table(
         [(score, False)],
         {"tp": F.col("pos"), "fp": F.col("neg"), "point": F.lit(1)},
         lead_cols=("pos", "neg") if lead else (),
-        rows_per_bucket=rows_per_bucket,
-        row_bound=row_bound,
+        partitions=partitions,
     )
 
 
@@ -116,15 +114,14 @@ def ranking_metrics(
     group_cols: Sequence[str],
     score: str = "churn_proba",
     label: str = "label",
-    rows_per_bucket: int | None = None,
-    row_bound: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Per group: n, positives, roc_auc (ties count half) and average_precision.
 
     roc_auc is null when a class is absent; average precision (the step sum
     over distinct scores, not a trapezoid) is null without positives.
     """
-    table = score_table(labelled, group_cols, score, label, rows_per_bucket=rows_per_bucket, row_bound=row_bound)
+    table = score_table(labelled, group_cols, score, label, partitions=partitions)
     return auc_ap_from_table(table, group_cols)
 
 
@@ -242,8 +239,7 @@ def roc_curve(
     group_cols: Sequence[str],
     score: str = "churn_proba",
     label: str = "label",
-    rows_per_bucket: int | None = None,
-    row_bound: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """ROC points per group: origin, then each distinct score from the top.
 
@@ -252,7 +248,7 @@ def roc_curve(
     this one.  Groups lacking a class are left out.
     """
     table = score_table(
-        labelled, group_cols, score, label, lead=True, rows_per_bucket=rows_per_bucket, row_bound=row_bound
+        labelled, group_cols, score, label, lead=True, partitions=partitions
     )
     table = table.where((F.col("tp_total") > 0) & (F.col("fp_total") > 0))
     keep = (
@@ -268,8 +264,7 @@ def roc_curve(
         [(score, False)],
         {"point": F.lit(1)},
         with_totals=False,
-        rows_per_bucket=rows_per_bucket,
-        row_bound=row_bound,
+        partitions=partitions,
     )
     points = renumbered.select(
         *group_cols,
@@ -293,11 +288,10 @@ def pr_curve(
     group_cols: Sequence[str],
     score: str = "churn_proba",
     label: str = "label",
-    rows_per_bucket: int | None = None,
-    row_bound: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Precision-recall points per group, one per distinct score, plus (recall 0, precision 1)."""
-    table = score_table(labelled, group_cols, score, label, rows_per_bucket=rows_per_bucket, row_bound=row_bound)
+    table = score_table(labelled, group_cols, score, label, partitions=partitions)
     table = table.where(F.col("tp_total") > 0)
     points = table.select(
         *group_cols,
@@ -323,11 +317,10 @@ def ranked(
     df: DataFrame,
     group_cols: Sequence[str],
     order: Sequence[tuple[str, bool]] = RANK_ORDER,
-    rows_per_bucket: int | None = None,
-    row_bound: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Rows with ``rank`` (1 = highest risk) and ``n`` (group size)."""
-    return rank_in_groups(df, group_cols, order, "rank", rows_per_bucket=rows_per_bucket, row_bound=row_bound)
+    return rank_in_groups(df, group_cols, order, "rank", partitions=partitions)
 
 
 def top_k_recall(
@@ -335,11 +328,10 @@ def top_k_recall(
     group_cols: Sequence[str],
     fractions: Sequence[float] = (0.05, 0.10, 0.20),
     order: Sequence[tuple[str, bool]] = RANK_ORDER,
-    rows_per_bucket: int | None = None,
-    row_bound: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Share of all positives among the k = max(1, ceil(n * f)) highest scores, per group and f."""
-    r = ranked(labelled, group_cols, order, rows_per_bucket, row_bound)
+    r = ranked(labelled, group_cols, order, partitions)
     aggs = [F.sum("label").alias("positives"), F.first("n").alias("n")]
     for i, f in enumerate(fractions):
         k = F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(float(f))).cast("long"))

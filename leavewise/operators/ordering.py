@@ -2,41 +2,30 @@
 
 ``Window.partitionBy(group).orderBy(score)`` sends a whole group to one task,
 and one scoring run can hold a large share of all rows.  The helpers here
-split the global order into balanced, contiguous buckets instead:
+split the global order into balanced, contiguous ranges instead:
 
-1. Sample the composite sort key ``(group, order...)`` and pick bucket
-   boundaries from the sorted sample (like a range partitioner does).  Ties on
+1. Range-partition the rows by the full sort key ``(group, order...)``.  Ties on
    the score are split by the tie-breaking columns, so one heavily tied value
-   cannot fill a bucket.
-2. Give every row its bucket with a binary search over the boundaries, written
-   as a nested ``CASE`` so it stays in generated code.
-3. Total each (bucket, group) with a partial aggregation; the small table of
-   totals (at most buckets + groups rows) yields each bucket's offset.
-4. A window partitioned by (bucket, group) takes local running sums, and the
-   offsets are added back through a broadcast join of the small table.
-
-Inputs of at most ``rows_per_bucket`` rows form one bucket; then the window
-alone gives running sums and totals.
-
-The result is exact whatever the bucket boundaries are; the sample only
-balances the work.
+   cannot fill a range.
+2. Write the rows once, each with the number of its range, so that all later
+   steps see the same ranges even when executors are lost.
+3. Total each (range, group); the running sum of these totals gives every
+   range's offset.
+4. A window partitioned by (range, group) takes local running sums, and the
+   offsets are added back through a join.
+
+Spark sizes the ranges by ``spark.sql.shuffle.partitions`` and merges small ones.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
-SAMPLE_PER_BUCKET = 32
-# The offsets table has at most buckets + groups - 1 rows; it is broadcast
-# when that bound is under this many rows, and joined by shuffle otherwise.
-BROADCAST_ROW_LIMIT = 2_000_000
+from leavewise.session import stored
 
 
 def _default_for(dtype: T.DataType):
@@ -49,26 +38,6 @@ def _default_for(dtype: T.DataType):
     return 0
 
 
-def _ge(keys: Sequence[Column], bound: Sequence) -> Column:
-    """Lexicographic ``keys >= bound`` for non-null keys."""
-    res = keys[-1] >= F.lit(bound[-1])
-    for k, b in zip(reversed(keys[:-1]), reversed(bound[:-1])):
-        res = (k > F.lit(b)) | ((k == F.lit(b)) & res)
-    return res
-
-
-def _bucket_expr(keys: Sequence[Column], bounds: Sequence[tuple]) -> Column:
-    """Index of the bucket holding a key: the number of boundaries <= key."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(_ge(keys, bounds[mid - 1]), build(mid, hi)).otherwise(build(lo, mid - 1))
-
-    return build(0, len(bounds))
-
-
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -77,9 +46,7 @@ def running_totals(
     *,
     lead_cols: Sequence[str] = (),
     with_totals: bool = True,
-    rows_per_bucket: int | None = None,
-    seed: int = 42,
-    row_bound: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Inclusive running sums within each group, in the given order.
 
@@ -90,109 +57,45 @@ def running_totals(
     ``with_totals``, ``name + '_total'`` (the group's total).  For each column
     ``c`` in ``lead_cols`` it gets ``next_c``, the value on the next row of the
     group (null on the last row).  Group columns may hold nulls; a null is its
-    own group.  ``row_bound``, an upper bound on the input's rows known for
-    free (such as the row count of the table it derives from), lets a small
-    input skip the counting pass.
+    own group.  ``partitions`` fixes the number of ranges, which Spark's
+    settings choose otherwise; the result does not depend on it.
     """
-    rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
-    group_cols = list(group_cols)
     types = {f.name: f.dataType for f in df.schema.fields}
-
-    key_exprs: dict[str, Column] = {}
+    group_keys: dict[str, Column] = {}
     for g in group_cols:
-        key_exprs[f"_gn_{g}"] = F.col(g).isNull().cast("int")
-        key_exprs[f"_gv_{g}"] = F.coalesce(F.col(g), F.lit(_default_for(types[g])).cast(types[g]))
-    for i, (c, asc) in enumerate(order):
-        key_exprs[f"_ok{i}"] = F.col(c) if asc else -F.col(c)
-    key_names = list(key_exprs)
-    order_names = [f"_ok{i}" for i in range(len(order))]
-    sum_names = list(sums)
-
-    base = df.withColumns(key_exprs)
-    if row_bound is not None and row_bound <= rows_per_bucket:
-        b = base.withColumn("_bkt", F.lit(0))
-        return _single_bucket(b, group_cols, order_names, sums, lead_cols, with_totals, key_names)
-    group_count = F.approx_count_distinct(F.struct(*[F.col(g) for g in group_cols])) if group_cols else F.lit(1)
-    n, groups = base.agg(F.count(F.lit(1)), group_count).first()
-    n = int(n or 0)
-    groups = int(groups or 0)
-    buckets = int(min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket))))
-
-    if buckets > 1:
-        frac = min(1.0, buckets * SAMPLE_PER_BUCKET / n)
-        sample = sorted(tuple(r) for r in base.sample(False, frac, seed).select(*key_names).collect())
-        bounds: list[tuple] = []
-        for i in range(1, buckets):
-            b = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]
-            if not bounds or b > bounds[-1]:
-                bounds.append(b)
-        bucket = _bucket_expr([F.col(k) for k in key_names], bounds) if bounds else F.lit(0)
-        buckets = len(bounds) + 1
-    else:
-        bucket = F.lit(0)
-    b = base.withColumn("_bkt", bucket.cast("int"))
-    if buckets == 1:
-        return _single_bucket(b, group_cols, order_names, sums, lead_cols, with_totals, key_names)
-
-    small_aggs = [F.sum(e).alias(name) for name, e in sums.items()]
+        group_keys[f"_gn_{g}"] = F.col(g).isNull().cast("int")
+        group_keys[f"_gv_{g}"] = F.coalesce(F.col(g), F.lit(_default_for(types[g])).cast(types[g]))
+    order_keys = {f"_ok{i}": F.col(c) if asc else -F.col(c) for i, (c, asc) in enumerate(order)}
+    keys = [*group_keys, *order_keys]
+
+    ranged = df.withColumns(group_keys | order_keys).repartitionByRange(*([partitions] if partitions else []), *keys)
+    rows = stored(ranged.withColumn("_range", F.spark_partition_id()), "ordered-rows")
+
+    totals = [F.sum(e).alias(name) for name, e in sums.items()]
     if lead_cols:
-        small_aggs.append(
-            F.min_by(F.struct(*[F.col(c) for c in lead_cols]), F.struct(*[F.col(k) for k in order_names])).alias("_first")
-        )
-    small = b.groupBy("_bkt", *group_cols).agg(*small_aggs)
-    wg = Window.partitionBy(*group_cols).orderBy("_bkt")
-    offset_cols = [
-        F.coalesce(F.sum(name).over(wg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"_off_{name}")
-        for name in sum_names
-    ]
+        totals.append(F.min_by(F.struct(*lead_cols), F.struct(*order_keys)).alias("_first"))
+    by_group = Window.partitionBy(*group_keys)
+    earlier = by_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_off_{name}") for name in sums]
     if with_totals:
-        offset_cols += [F.sum(name).over(Window.partitionBy(*group_cols)).alias(f"{name}_total") for name in sum_names]
-    if lead_cols:
-        offset_cols.append(F.lead("_first").over(wg).alias("_next_first"))
-    offsets = small.select(
-        F.col("_bkt").alias("_o_bkt"), *[F.col(g).alias(f"_o_{g}") for g in group_cols], *offset_cols
-    )
-    if buckets + groups * 1.1 + 100 <= BROADCAST_ROW_LIMIT:
-        offsets = F.broadcast(offsets)
-
-    w = Window.partitionBy("_bkt", *group_cols).orderBy(*[F.col(k) for k in order_names])
-    wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = {f"_loc_{name}": F.sum(e).over(wr) for name, e in sums.items()}
+        offsets += [F.sum(name).over(by_group).alias(f"{name}_total") for name in sums]
     if lead_cols:
-        local["_is_last"] = F.lead(F.lit(1)).over(w).isNull()
-        local.update({f"_lead_{c}": F.lead(c).over(w) for c in lead_cols})
-    withlocal = b.withColumns(local)
+        offsets.append(F.lead("_first").over(by_group.orderBy("_range")).alias("_next_first"))
+    offsets = rows.groupBy("_range", *group_keys).agg(*totals).select("_range", *group_keys, *offsets)
 
-    cond = withlocal["_bkt"] == offsets["_o_bkt"]
-    for g in group_cols:
-        cond = cond & withlocal[g].eqNullSafe(offsets[f"_o_{g}"])
-    joined = withlocal.join(offsets, cond, "inner")
+    within = Window.partitionBy("_range", *group_keys).orderBy(*order_keys)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = {f"_loc_{name}": F.sum(e).over(so_far) for name, e in sums.items()}
+    if lead_cols:
+        local["_is_last"] = F.lead(F.lit(1)).over(within).isNull()
+        local |= {f"_lead_{c}": F.lead(c).over(within) for c in lead_cols}
+    joined = rows.withColumns(local).join(offsets, ["_range", *group_keys])
 
-    out = {name: F.col(f"_loc_{name}") + F.col(f"_off_{name}") for name in sum_names}
+    out = {name: F.col(f"_loc_{name}") + F.col(f"_off_{name}") for name in sums}
     for c in lead_cols:
         out[f"next_{c}"] = F.when(F.col("_is_last"), F.col("_next_first")[c]).otherwise(F.col(f"_lead_{c}"))
-    drop = (
-        key_names
-        + ["_bkt", "_o_bkt"]
-        + [f"_o_{g}" for g in group_cols]
-        + [f"_loc_{n}" for n in sum_names]
-        + [f"_off_{n}" for n in sum_names]
-    )
-    if lead_cols:
-        drop += ["_is_last", "_next_first"] + [f"_lead_{c}" for c in lead_cols]
-    return joined.withColumns(out).drop(*drop)
-
-
-def _single_bucket(b, group_cols, order_names, sums, lead_cols, with_totals, key_names) -> DataFrame:
-    """All rows fit one bucket: offsets are zero and totals come from the same window."""
-    w = Window.partitionBy(*group_cols).orderBy(*[F.col(k) for k in order_names])
-    wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group_cols)
-    out = {name: F.sum(e).over(wr) for name, e in sums.items()}
-    if with_totals:
-        out.update({f"{name}_total": F.sum(e).over(whole) for name, e in sums.items()})
-    out.update({f"next_{c}": F.lead(c).over(w) for c in lead_cols})
-    return b.withColumns(out).drop(*key_names, "_bkt")
+    helpers = [*keys, "_range", "_next_first", *local, *[f"_off_{name}" for name in sums]]
+    return joined.withColumns(out).drop(*helpers)
 
 
 def rank_in_groups(
@@ -201,16 +104,12 @@ def rank_in_groups(
     order: Sequence[tuple[str, bool]],
     name: str = "rank",
     *,
-    rows_per_bucket: int | None = None,
-    seed: int = 42,
-    row_bound: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """1-based row number within each group in the given order, plus ``n``, the group size.
 
     ``order`` must end in columns that make rows unique within a group, so
     that ranks are fully determined (e.g. score descending, then keys).
     """
-    out = running_totals(
-        df, group_cols, order, {name: F.lit(1)}, rows_per_bucket=rows_per_bucket, seed=seed, row_bound=row_bound
-    )
+    out = running_totals(df, group_cols, order, {name: F.lit(1)}, partitions=partitions)
     return out.withColumnRenamed(f"{name}_total", "n")

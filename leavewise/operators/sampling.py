@@ -47,7 +47,7 @@ def stratified_split(
     seed: int = 42,
     holdout: float = 0.30,
     test_share: float = 0.50,
-    rows_per_bucket: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Adds ``split`` ('train', 'valid' or 'test') with exact per-class counts.
 
@@ -64,7 +64,7 @@ def stratified_split(
         [label],
         [("_h", True), (key, True)],
         "_r",
-        rows_per_bucket=rows_per_bucket,
+        partitions=partitions,
     ).drop("n")
     pos = F.col(label) == 1
     held = F.when(pos, F.col("_r") <= held_pos).otherwise(F.col("_r") <= held_neg)
@@ -74,7 +74,7 @@ def stratified_split(
 
 
 def stratified_folds(
-    df: DataFrame, key: str, label: str, k: int = 5, seed: int = 42, rows_per_bucket: int | None = None
+    df: DataFrame, key: str, label: str, k: int = 5, seed: int = 42, partitions: int | None = None
 ) -> DataFrame:
     """Adds ``fold`` in 0..k-1; per class, fold sizes differ by at most one."""
     ranked = rank_in_groups(
@@ -82,6 +82,6 @@ def stratified_folds(
         [label],
         [("_h", True), (key, True)],
         "_r",
-        rows_per_bucket=rows_per_bucket,
+        partitions=partitions,
     ).drop("n")
     return ranked.withColumn("fold", ((F.col("_r") - 1) % k).cast("int")).drop("_h", "_r")

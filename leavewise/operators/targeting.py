@@ -67,11 +67,10 @@ def ranked_scores(
     scores: DataFrame,
     group_cols: Sequence[str],
     order=SCORE_ORDER,
-    rows_per_bucket: int | None = None,
-    row_bound: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Scores with ``rank`` (1 = highest risk) and ``n`` (group size)."""
-    return rank_in_groups(scores, group_cols, order, "rank", rows_per_bucket=rows_per_bucket, row_bound=row_bound)
+    return rank_in_groups(scores, group_cols, order, "rank", partitions=partitions)
 
 
 def top_fraction_k(n: Column, fraction: float) -> Column:

@@ -15,16 +15,12 @@ from pyspark.sql import functions as F
 from leavewise.operators import metrics as M
 from leavewise.operators.approx import approx_roc_auc
 from leavewise.schema import MODEL_ORDER
+from leavewise.session import stored, work_path
 from leavewise.sources.tables import read_table
 
 RUN = ["batch_id", "model_name"]
 
 
-def score_rows(spark: SparkSession, data_dir: str) -> int:
-    """Rows of the score log, from Parquet metadata: an upper bound for every derived table."""
-    return read_table(spark, data_dir, "churn_scores").count()
-
-
 def labelled_run_scores(spark: SparkSession, data_dir: str, extra_cols=()) -> DataFrame:
     scores = read_table(spark, data_dir, "churn_scores").select(
         "score_id", "batch_id", "model_name", "CustomerId", "churn_proba"
@@ -35,12 +31,12 @@ def labelled_run_scores(spark: SparkSession, data_dir: str, extra_cols=()) -> Da
 
 def roc_auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC-AUC (ties count half) of each model's scores in each run."""
-    return M.roc_auc(labelled_run_scores(spark, data_dir), RUN, row_bound=score_rows(spark, data_dir))
+    return M.roc_auc(labelled_run_scores(spark, data_dir), RUN)
 
 
 def average_precision_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average precision (step sum over distinct scores) per run and model."""
-    return M.average_precision(labelled_run_scores(spark, data_dir), RUN, row_bound=score_rows(spark, data_dir))
+    return M.average_precision(labelled_run_scores(spark, data_dir), RUN)
 
 
 def confusion_matrix_by_run(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -69,23 +65,23 @@ def best_f1_threshold_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC curve points per run and model, collinear inner points dropped."""
-    return M.roc_curve(labelled_run_scores(spark, data_dir), RUN, row_bound=score_rows(spark, data_dir))
+    return M.roc_curve(labelled_run_scores(spark, data_dir), RUN)
 
 
 def pr_curve_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision-recall curve points per run and model."""
-    return M.pr_curve(labelled_run_scores(spark, data_dir), RUN, row_bound=score_rows(spark, data_dir))
+    return M.pr_curve(labelled_run_scores(spark, data_dir), RUN)
 
 
 def top_k_recall_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of churners among the top 5%, 10% and 20% of each run's scores."""
-    return M.top_k_recall(labelled_run_scores(spark, data_dir), RUN, row_bound=score_rows(spark, data_dir))
+    return M.top_k_recall(labelled_run_scores(spark, data_dir), RUN)
 
 
 def roc_auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC-AUC per model and geography (as stored; null is its own segment), runs pooled."""
     labelled = labelled_run_scores(spark, data_dir, extra_cols=["Geography"])
-    return M.roc_auc(labelled, ["model_name", "Geography"], row_bound=score_rows(spark, data_dir))
+    return M.roc_auc(labelled, ["model_name", "Geography"])
 
 
 def roc_auc_approx_by_run(spark: SparkSession, data_dir: str, tolerance: float = 0.005) -> DataFrame:
@@ -93,15 +89,17 @@ def roc_auc_approx_by_run(spark: SparkSession, data_dir: str, tolerance: float =
     return approx_roc_auc(labelled_run_scores(spark, data_dir), RUN, tolerance=tolerance)
 
 
-def evaluation_metrics(
-    labelled: DataFrame, group_cols, threshold: float = 0.5, fractions=(0.05, 0.10), row_bound: int | None = None
-) -> DataFrame:
-    """ROC-AUC, average precision, threshold metrics and top-k recalls per group."""
-    rank_m = M.ranking_metrics(labelled, group_cols, row_bound=row_bound)
+def evaluation_metrics(labelled: DataFrame, group_cols, threshold: float = 0.5, fractions=(0.05, 0.10)) -> DataFrame:
+    """ROC-AUC, average precision, threshold metrics and top-k recalls per group.
+
+    The labelled scores are written once, since three reports read them.
+    """
+    labelled = stored(labelled, "labelled-scores")
+    rank_m = M.ranking_metrics(labelled, group_cols)
     thr = M.threshold_metrics(labelled, group_cols, threshold).select(
         *group_cols, "accuracy", "precision", "recall", "f1"
     )
-    topk = M.top_k_recall(labelled, group_cols, fractions, row_bound=row_bound)
+    topk = M.top_k_recall(labelled, group_cols, fractions)
     wide = topk.groupBy(*group_cols).agg(
         *[F.max(F.when(F.col("top_frac") == float(f), F.col("recall"))).alias(f"_top{i}") for i, f in enumerate(fractions)]
     )
@@ -114,7 +112,7 @@ def evaluation_metrics(
 
 def model_evaluation_by_run(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Per run and model: ranking metrics, metrics at ``threshold``, top-5%/10% recall."""
-    ev = evaluation_metrics(labelled_run_scores(spark, data_dir), RUN, threshold, row_bound=score_rows(spark, data_dir))
+    ev = evaluation_metrics(labelled_run_scores(spark, data_dir), RUN, threshold)
     return ev.select(
         *RUN,
         "n",
@@ -133,7 +131,7 @@ def model_evaluation_by_run(spark: SparkSession, data_dir: str, threshold: float
 def metrics_report_by_model(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """One record per model over all its runs pooled, as the training report states metrics."""
     ev = evaluation_metrics(
-        labelled_run_scores(spark, data_dir), ["model_name"], threshold, row_bound=score_rows(spark, data_dir)
+        labelled_run_scores(spark, data_dir), ["model_name"], threshold
     )
     return ev.select(
         "model_name",
@@ -227,8 +225,6 @@ def champion_challenger_by_run(
 
 def model_evaluation_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the per-run, per-model evaluation report as Parquet and return it as read back."""
-    from leavewise.session import work_path
-
     path = output_path or work_path(spark, "model_evaluation")
     model_evaluation_by_run(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -25,25 +25,20 @@ def run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_scores(scores)
 
 
-def score_rows(spark: SparkSession, data_dir: str) -> int:
-    """Rows of the score log, from Parquet metadata: an upper bound for the valid scores."""
-    return read_table(spark, data_dir, "churn_scores").count()
-
-
 def scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "campaign_scenarios")
 
 
 def top_fraction_targets(spark: SparkSession, data_dir: str, fraction: float = 0.10) -> DataFrame:
     """Flag the floor(f * n) highest-risk scores of each run and model."""
-    return T.target_top_fraction(run_scores(spark, data_dir), RUN, fraction, row_bound=score_rows(spark, data_dir)).select(
+    return T.target_top_fraction(run_scores(spark, data_dir), RUN, fraction).select(
         "score_id", *RUN, "churn_proba", F.col("target").cast("int")
     )
 
 
 def capacity_targets(spark: SparkSession, data_dir: str, capacity: int = 1000) -> DataFrame:
     """Flag at most ``capacity`` highest-risk scores of each run and model."""
-    return T.target_capacity(run_scores(spark, data_dir), RUN, capacity, row_bound=score_rows(spark, data_dir)).select(
+    return T.target_capacity(run_scores(spark, data_dir), RUN, capacity).select(
         "score_id", *RUN, "churn_proba", "target"
     )
 
@@ -65,14 +60,14 @@ def approx_top_fraction_targets(spark: SparkSession, data_dir: str, fraction: fl
 def campaign_value_by_run(spark: SparkSession, data_dir: str, fraction: float = 0.10) -> DataFrame:
     """Expected saved customers, revenue, cost and profit of each run's top 10%, per scenario."""
     return T.campaign_value(
-        run_scores(spark, data_dir), scenarios(spark, data_dir), RUN, fraction, row_bound=score_rows(spark, data_dir)
+        run_scores(spark, data_dir), scenarios(spark, data_dir), RUN, fraction
     )
 
 
 def scenario_comparison_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per run, scenario and policy (top 5/10/20%, capacity 1,000, threshold 0.5)."""
     return T.scenario_comparison(
-        run_scores(spark, data_dir), scenarios(spark, data_dir), RUN, row_bound=score_rows(spark, data_dir)
+        run_scores(spark, data_dir), scenarios(spark, data_dir), RUN
     )
 
 
@@ -84,14 +79,14 @@ def optimal_target_list_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_outreach_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit of random lists of the top-fraction sizes, and the gain of ranking."""
     return T.random_outreach_baseline(
-        run_scores(spark, data_dir), scenarios(spark, data_dir), RUN, row_bound=score_rows(spark, data_dir)
+        run_scores(spark, data_dir), scenarios(spark, data_dir), RUN
     )
 
 
 def profit_by_list_size_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit of the top 1%..100% list per run and scenario."""
     return T.profit_by_list_size(
-        run_scores(spark, data_dir), scenarios(spark, data_dir), RUN, row_bound=score_rows(spark, data_dir)
+        run_scores(spark, data_dir), scenarios(spark, data_dir), RUN
     )
 
 
@@ -108,7 +103,7 @@ def targeting_job(
     output) and returned as read back.
     """
     s, V, C = T.one_scenario(scenarios(spark, data_dir), scenario)
-    flagged = T.target_top_fraction(run_scores(spark, data_dir), RUN, fraction, row_bound=score_rows(spark, data_dir))
+    flagged = T.target_top_fraction(run_scores(spark, data_dir), RUN, fraction)
     out = T.with_campaign_value(flagged, s, V, C).select(
         "score_id", *RUN, "CustomerId", "churn_proba", "target", "expected_saved", "expected_revenue", "cost"
     )

@@ -23,12 +23,12 @@ def _frame(spark, rows):
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rows_strategy, per_bucket=st.integers(1, 7))
-def test_ranks_and_running_sums_match_brute_force(spark, rows, per_bucket):
+@given(rows=rows_strategy, partitions=st.integers(1, 7))
+def test_ranks_and_running_sums_match_brute_force(spark, rows, partitions):
     df = _frame(spark, rows)
     got = running_totals(
         df, ["g"], [("p", False), ("id", True)], {"rank": F.lit(1), "pos": F.col("label")},
-        lead_cols=["id"], rows_per_bucket=per_bucket,
+        lead_cols=["id"], partitions=partitions,
     ).collect()
     data = [(i, g, p, y) for i, (g, p, y) in enumerate(rows)]
     for r in got:
@@ -41,10 +41,10 @@ def test_ranks_and_running_sums_match_brute_force(spark, rows, per_bucket):
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rows_strategy, per_bucket=st.integers(1, 5))
-def test_auc_matches_pair_count(spark, rows, per_bucket):
+@given(rows=rows_strategy, partitions=st.integers(1, 5))
+def test_auc_matches_pair_count(spark, rows, partitions):
     df = _frame(spark, rows).withColumnRenamed("p", "churn_proba")
-    got = {r.g: r.roc_auc for r in M.roc_auc(df, ["g"], rows_per_bucket=per_bucket).collect()}
+    got = {r.g: r.roc_auc for r in M.roc_auc(df, ["g"], partitions=partitions).collect()}
     data = [(g, p, y) for g, p, y in rows]
     for g in {d[0] for d in data}:
         pos = [p for gg, p, y in data if gg == g and y == 1]
@@ -102,7 +102,7 @@ def test_split_quotas_and_independence_of_partitioning(spark, sf01):
     from leavewise.plans.profiling import customers
 
     c = customers(spark, sf01).select("CustomerId", "Exited")
-    a = stratified_split(c, "CustomerId", "Exited", 42, rows_per_bucket=500)
+    a = stratified_split(c, "CustomerId", "Exited", 42, partitions=14)
     b = stratified_split(c.repartition(7), "CustomerId", "Exited", 42)
     da = {r.CustomerId: r.split for r in a.collect()}
     assert da == {r.CustomerId: r.split for r in b.collect()}
@@ -123,6 +123,6 @@ def test_split_quotas_and_independence_of_partitioning(spark, sf01):
 
 def test_rank_helper_with_no_groups(spark):
     df = spark.range(50).withColumn("p", (F.col("id") % 7).cast("double"))
-    r = rank_in_groups(df, [], [("p", True), ("id", True)], rows_per_bucket=6).orderBy("rank").collect()
+    r = rank_in_groups(df, [], [("p", True), ("id", True)], partitions=9).orderBy("rank").collect()
     assert [x.rank for x in r] == list(range(1, 51))
     assert [(x.p, x.id) for x in r] == sorted((x.p, x.id) for x in r)

@@ -32,7 +32,7 @@ def test_small_lists_round_down_and_ties_use_keys(spark):
     rows = [(i, 1, "m", 100 - i, p) for i, p in enumerate([0.9, 0.8, 0.8, 0.6, 0.4, 0.4, 0.3, 0.1], start=1)]
     df = spark.createDataFrame(rows, "score_id long, batch_id long, model_name string, CustomerId long, churn_proba double")
     assert T.target_top_fraction(df, ["batch_id", "model_name"], 0.1).agg(F.sum("target")).first()[0] == 0
-    got = T.target_top_fraction(df, ["batch_id", "model_name"], 0.25, rows_per_bucket=2)
+    got = T.target_top_fraction(df, ["batch_id", "model_name"], 0.25, partitions=5)
     picked = sorted(r.score_id for r in got.where("target = 1").collect())
     assert picked == [1, 3]
 
