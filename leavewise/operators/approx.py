@@ -78,7 +78,7 @@ def approx_top_fraction_cutoff(
     group_cols: Sequence[str],
     fraction: float = 0.10,
     score: str = "churn_proba",
-    accuracy: int = 100_000,
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Per group, a score q whose rank is within n/accuracy of the top ``fraction``."""
     return scores.groupBy(*group_cols).agg(

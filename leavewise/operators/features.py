@@ -15,9 +15,8 @@ followed by a ``VectorAssembler``, so the fitted preprocessing is a plain
 MLlib ``PipelineModel`` that saves, reloads and streams with no custom
 classes.
 
-The exact median never holds a column in one task: a quantile sketch
-brackets the median rank, then only the distinct values between the brackets
-are counted and walked.
+The exact median never holds a column in one task: distinct values are counted,
+and their ranks come from range-partitioned running totals.
 """
 
 from __future__ import annotations
@@ -31,9 +30,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.functions.columns import nan_to_null, sql_double, sql_string
+from leavewise.operators.ordering import running_totals
 from leavewise.schema import CHURN, FeatureSchema
 
-SKETCH_ACCURACY = 1_000_000
 MAX_CATEGORIES = 10_000
 
 
@@ -47,76 +46,22 @@ def numeric_values(df: DataFrame, numeric_cols: Sequence[str]) -> DataFrame:
     return long.where(F.col("value").isNotNull())
 
 
-def exact_medians(values: DataFrame, accuracy: int = SKETCH_ACCURACY) -> dict[str, float]:
+def exact_medians(values: DataFrame) -> dict[str, float]:
     """Exact median of ``value`` per ``feature``; the mean of the two middle values when even.
 
-    Pass 1 counts each feature's values and brackets the median with a
-    quantile sketch (rank error at most m/accuracy).  Pass 2 counts the values
-    below the bracket.  Pass 3 counts the distinct values inside the bracket
-    (about 6 m/accuracy of them, plus ties) and a running sum over that small
-    table finds the two middle ranks.  A feature whose bracket misses the
-    middle, which the sketch's guarantee rules out, is redone with its full
-    range.  Only per-feature numbers reach the driver.
+    Equal values are counted first.  Running totals of these counts, taken over
+    ranges of values, show which values hold the middle ranks.  Only one number
+    per feature reaches the driver.
     """
-    d = 3.0 / accuracy
-    probs = F.array(F.lit(max(0.0, 0.5 - d)), F.lit(min(1.0, 0.5 + d)))
-    stats = {
-        r["feature"]: r
-        for r in values.groupBy("feature")
-        .agg(
-            F.count(F.lit(1)).alias("m"),
-            F.percentile_approx("value", probs, F.lit(accuracy)).alias("q"),
-            F.min("value").alias("lo_all"),
-            F.max("value").alias("hi_all"),
-        )
-        .collect()
-    }
-    bounds = {f: (r["q"][0], r["q"][1]) for f, r in stats.items()}
-    result: dict[str, float] = {}
-    for _ in range(2):
-        if not bounds:
-            break
-        lo = _by_feature({f: b[0] for f, b in bounds.items()})
-        hi = _by_feature({f: b[1] for f, b in bounds.items()})
-        scoped = values.where(F.col("feature").isin(*bounds))
-        below = {
-            r["feature"]: r["below"]
-            for r in scoped.groupBy("feature").agg(F.count_if(F.col("value") < lo).alias("below")).collect()
-        }
-        inside = (
-            scoped.where((F.col("value") >= lo) & (F.col("value") <= hi))
-            .groupBy("feature", "value")
-            .agg(F.count(F.lit(1)).alias("cnt"))
-        )
-        w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        walked = inside.withColumn("cum", _by_feature(below) + F.sum("cnt").over(w))
-        m = _by_feature({f: stats[f]["m"] for f in bounds})
-        k1 = ((m + 1) / 2).cast("long")
-        k2 = (m / 2).cast("long") + 1
-        picked = walked.groupBy("feature").agg(
-            F.min_by("value", F.when(F.col("cum") >= k1, F.col("cum"))).alias("v1"),
-            F.min_by("value", F.when(F.col("cum") >= k2, F.col("cum"))).alias("v2"),
-        )
-        missed = {}
-        got = {r["feature"]: r for r in picked.collect()}
-        for f in bounds:
-            r = got.get(f)
-            k1_f = (stats[f]["m"] + 1) // 2
-            if r is None or r["v1"] is None or r["v2"] is None or below.get(f, 0) >= k1_f:
-                missed[f] = (stats[f]["lo_all"], stats[f]["hi_all"])
-            else:
-                result[f] = (r["v1"] + r["v2"]) / 2.0
-        bounds = missed
-    return result
-
-
-def _by_feature(values: dict) -> Column:
-    """A literal per feature name, chosen by the row's ``feature``."""
-    expr = None
-    for f, v in values.items():
-        lit = F.lit(v)
-        expr = F.when(F.col("feature") == f, lit) if expr is None else expr.when(F.col("feature") == f, lit)
-    return expr if expr is not None else F.lit(None)
+    counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("times"))
+    ordered = running_totals(counts, ["feature"], [("value", True)], {"up_to": F.col("times")})
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("up_to") >= rank) & (F.col("up_to") - F.col("times") < rank), F.col("value")))
+
+    total = F.col("up_to_total")
+    middle = ordered.groupBy("feature").agg(at(F.floor((total + 1) / 2)).alias("low"), at(F.floor(total / 2) + 1).alias("high"))
+    return {r["feature"]: (r["low"] + r["high"]) / 2.0 for r in middle.collect()}
 
 
 def median_fill_values(df: DataFrame, numeric_cols: Sequence[str]) -> DataFrame:

@@ -96,7 +96,7 @@ def target_threshold(scores: DataFrame, threshold: float = 0.5, proba: str = "ch
 
 
 def target_top_fraction_approx(
-    scores: DataFrame, group_cols: Sequence[str], fraction: float = 0.10, accuracy: int = 100_000
+    scores: DataFrame, group_cols: Sequence[str], fraction: float = 0.10, accuracy: int = 10_000
 ) -> DataFrame:
     """target = 1 for scores at or above a sketched per-group cut-off; ties treated alike."""
     cut = approx_top_fraction_cutoff(scores, group_cols, fraction, accuracy=accuracy).drop("n")

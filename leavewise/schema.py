@@ -31,18 +31,6 @@ class FeatureSchema:
     def feature_cols(self) -> tuple[str, ...]:
         return tuple(self.numeric_cols) + tuple(self.categorical_cols)
 
-    @property
-    def required_cols(self) -> tuple[str, ...]:
-        """Names a training extract must hold, in manifest order."""
-        return (
-            tuple(self.drop_cols[:2])
-            + (self.drop_cols[2],)
-            + (self.numeric_cols[0],)
-            + tuple(self.categorical_cols)
-            + tuple(self.numeric_cols[1:])
-            + (self.target,)
-        )
-
     def roles(self) -> list[tuple[str, str]]:
         """(column, role) pairs in manifest order: target, drop, categorical, numeric."""
         out = [(self.target, "target")]

@@ -56,7 +56,22 @@ def test_exact_median_of_even_count_and_missing(spark):
     df = spark.createDataFrame(
         [("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 10.0), ("b", 5.0)], "feature string, value double"
     )
-    assert exact_medians(df, accuracy=4) == {"a": 2.5, "b": 5.0}
+    assert exact_medians(df) == {"a": 2.5, "b": 5.0}
+
+
+def test_exact_median_of_tied_and_skewed_columns(spark):
+    from statistics import median
+
+    from leavewise.operators.features import exact_medians
+
+    columns = {
+        "tied": [7.0] * 900 + [float(i) for i in range(100)],
+        "two_values": [0.0] * 500 + [1.0] * 500,
+        "skewed": [1.5**i for i in range(1001)],
+        "negative": [-float(i * i) for i in range(250)],
+    }
+    df = spark.createDataFrame([(f, v) for f, vs in columns.items() for v in vs], "feature string, value double")
+    assert exact_medians(df.repartition(5)) == {f: median(vs) for f, vs in columns.items()}
 
 
 def test_profile_job_writes_the_four_tables(spark, sf01, tmp_path):
