@@ -1,9 +1,9 @@
 """Encode and decode text by byte-pair encoding with a table of distinct words.
 
 Spark splits the texts at white space.  No token of the vocabulary spans white
-space, so a text's ids are its words' ids in order.  Each batch of documents
-keeps a table of its distinct words, encodes each of them once and joins the ids
-back by position.  Decoding joins the ids with the vocabulary's pieces.
+space, so a text's ids are its words' ids in order.  Each Python worker keeps a
+table of the distinct words that it met, encodes each of them once and joins the
+ids back by position.  Decoding joins the ids with the vocabulary's pieces.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from pyspark.sql.types import StringType
 
 WORDS_AT_ONCE = 5_000
 TEXTS_AT_ONCE = 4_000
+# A worker's table starts afresh beyond this many words; longer words than these are not kept.
+TABLE_WORDS = 1_000_000
+TABLE_WORD_LENGTH = 64
 MARK = "\x01"
 
 
@@ -37,6 +40,12 @@ def _tokenizer(definition: str):
     return tokenizer
 
 
+@lru_cache(maxsize=2)
+def _word_table(definition: str) -> dict[str, bytes]:
+    """The words that this worker has encoded, each with its ids as 32-bit integers."""
+    return {}
+
+
 def _definition(tokenizer_path: str) -> str:
     with open(tokenizer_path, encoding="utf-8") as f:
         return f.read()
@@ -67,11 +76,26 @@ def _encode_distinct(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(ids), np.concatenate(lengths)
 
 
-def _encode_texts(tokenizer, texts: pa.ListArray) -> pa.ListArray:
+def _look_up(tokenizer, words: list[str], table: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_encode_distinct``, but only words missing from ``table`` are encoded; they are added to it."""
+    if len(table) > TABLE_WORDS:
+        table.clear()
+    new = [w for w in words if w not in table]
+    ids, lengths = _encode_distinct(tokenizer, new)
+    flat, ends = ids.astype(np.int32).tobytes(), (4 * np.cumsum(lengths)).tolist()
+    table.update(zip(new, (flat[lo:hi] for lo, hi in zip([0, *ends], ends))))
+    found = [table[w] for w in words]
+    for w in new:
+        if len(w) > TABLE_WORD_LENGTH:
+            del table[w]
+    return np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+
+
+def _encode_texts(tokenizer, texts: pa.ListArray, table: dict[str, bytes]) -> pa.ListArray:
     """Ids of texts given as lists of words."""
-    table = texts.flatten().dictionary_encode()
-    codes = table.indices.to_numpy()
-    ids, lengths = _encode_distinct(tokenizer, table.dictionary.to_pylist())
+    distinct = texts.flatten().dictionary_encode()
+    codes = distinct.indices.to_numpy()
+    ids, lengths = _look_up(tokenizer, distinct.dictionary.to_pylist(), table)
     starts, taken = (np.cumsum(lengths) - lengths)[codes], lengths[codes]
     ends = np.concatenate(([0], np.cumsum(taken)))
     by_position = ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], taken)]
@@ -92,8 +116,8 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFram
 
     @arrow_udf("array<int>")
     def token_ids(words: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(definition)
-        parts = [_encode_texts(tokenizer, words.slice(at, TEXTS_AT_ONCE)) for at in range(0, len(words), TEXTS_AT_ONCE)]
+        tokenizer, table = _tokenizer(definition), _word_table(definition)
+        parts = [_encode_texts(tokenizer, words.slice(at, TEXTS_AT_ONCE), table) for at in range(0, len(words), TEXTS_AT_ONCE)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     words = F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+")
