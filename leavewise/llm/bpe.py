@@ -21,9 +21,9 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
 WORDS_AT_ONCE = 5_000
-TEXTS_AT_ONCE = 4_000
+TEXTS_AT_ONCE = 1_000
 # A worker's table starts afresh beyond this many words; longer words than these are not kept.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 200_000
 TABLE_WORD_LENGTH = 64
 MARK = "\x01"
 
