@@ -22,9 +22,8 @@ from pyspark.sql.types import StringType
 
 WORDS_AT_ONCE = 5_000
 TEXTS_AT_ONCE = 1_000
-# A worker's table starts afresh beyond this many words; longer words than these are not kept.
-TABLE_WORDS = 200_000
-TABLE_WORD_LENGTH = 64
+# A worker's table starts afresh beyond this many ids, which take about 50 MB with their words' hashes.
+TABLE_IDS = 5_000_000
 MARK = "\x01"
 
 
@@ -40,10 +39,41 @@ def _tokenizer(definition: str):
     return tokenizer
 
 
+class WordTable:
+    """The words that this worker has encoded: sorted 64-bit hashes, and where each word's ids lie in ``ids``."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes, self.starts, self.lengths = (np.empty(0, np.int64) for _ in range(3))
+        self.ids = np.empty(0, np.int32)
+
+    def places(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Start and length of each word's ids; only words that are missing are encoded, and then added."""
+        if len(self.ids) > TABLE_IDS:
+            self.clear()
+        hashes = np.fromiter(map(hash, words), np.int64, len(words))
+        at = np.searchsorted(self.hashes, hashes)
+        known = self.hashes[np.minimum(at, len(self.hashes) - 1)] == hashes if len(self.hashes) else np.zeros(len(words), bool)
+        missing = np.flatnonzero(~known)
+        if len(missing):
+            ids, lengths = _encode_distinct(self.tokenizer, [words[i] for i in missing.tolist()])
+            starts = len(self.ids) + np.cumsum(lengths) - lengths
+            order = np.argsort(hashes[missing])
+            before = at[missing][order]
+            self.hashes = np.insert(self.hashes, before, hashes[missing][order])
+            self.starts = np.insert(self.starts, before, starts[order])
+            self.lengths = np.insert(self.lengths, before, lengths[order])
+            self.ids = np.concatenate((self.ids, ids))
+            at = np.searchsorted(self.hashes, hashes)
+        return self.starts[at], self.lengths[at]
+
+
 @lru_cache(maxsize=2)
-def _word_table(definition: str) -> dict[str, bytes]:
-    """The words that this worker has encoded, each with its ids as 32-bit integers."""
-    return {}
+def _word_table(definition: str) -> WordTable:
+    return WordTable(_tokenizer(definition))
 
 
 def _definition(tokenizer_path: str) -> str:
@@ -76,29 +106,14 @@ def _encode_distinct(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(ids), np.concatenate(lengths)
 
 
-def _look_up(tokenizer, words: list[str], table: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``_encode_distinct``, but only words missing from ``table`` are encoded; they are added to it."""
-    if len(table) > TABLE_WORDS:
-        table.clear()
-    new = [w for w in words if w not in table]
-    ids, lengths = _encode_distinct(tokenizer, new)
-    flat, ends = ids.astype(np.int32).tobytes(), (4 * np.cumsum(lengths)).tolist()
-    table.update(zip(new, (flat[lo:hi] for lo, hi in zip([0, *ends], ends))))
-    found = [table[w] for w in words]
-    for w in new:
-        if len(w) > TABLE_WORD_LENGTH:
-            del table[w]
-    return np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
-
-
-def _encode_texts(tokenizer, texts: pa.ListArray, table: dict[str, bytes]) -> pa.ListArray:
+def _encode_texts(texts: pa.ListArray, table: WordTable) -> pa.ListArray:
     """Ids of texts given as lists of words."""
     distinct = texts.flatten().dictionary_encode()
     codes = distinct.indices.to_numpy()
-    ids, lengths = _look_up(tokenizer, distinct.dictionary.to_pylist(), table)
-    starts, taken = (np.cumsum(lengths) - lengths)[codes], lengths[codes]
+    starts, lengths = table.places(distinct.dictionary.to_pylist())
+    starts, taken = starts[codes], lengths[codes]
     ends = np.concatenate(([0], np.cumsum(taken)))
-    by_position = ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], taken)]
+    by_position = table.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], taken)]
     bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(texts).to_numpy())))
     return pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(by_position))
 
@@ -116,8 +131,8 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFram
 
     @arrow_udf("array<int>")
     def token_ids(words: pa.Array) -> pa.Array:
-        tokenizer, table = _tokenizer(definition), _word_table(definition)
-        parts = [_encode_texts(tokenizer, words.slice(at, TEXTS_AT_ONCE), table) for at in range(0, len(words), TEXTS_AT_ONCE)]
+        table = _word_table(definition)
+        parts = [_encode_texts(words.slice(at, TEXTS_AT_ONCE), table) for at in range(0, len(words), TEXTS_AT_ONCE)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     words = F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+")
