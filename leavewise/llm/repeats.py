@@ -9,6 +9,9 @@ suffixes sorted together: column by column from the right, one symbol of every
 piece is inserted into the Burrows-Wheeler transform of the collection, which
 gives each new suffix its place.  Neighbours in the final order with a common
 prefix of 100 bytes are repeats, and the earliest occurrence stays.
+
+A very common passage puts its anchor into a great many different pieces.  Such
+a crowd is not sorted in one task: its strings are counted by digest instead.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from leavewise.llm.tables import mixed, stored
 LENGTH = 100
 GRAM = 8
 COLLECTION_BYTES = 1 << 20
+# An anchor with more different pieces than this is crowded; fewer take at most 2 MB.
+CROWD = 10_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -33,14 +38,26 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
+def _grams(b: np.ndarray) -> np.ndarray:
+    """A hash of the 8 bytes at every place."""
+    gram = b.astype(np.uint64)
+    for width in (1, 2, 4):
+        gram = gram[:-width] | (gram[width:] << np.uint64(8 * width))
+    return mixed(gram)
+
+
+def _digests(gram: np.ndarray, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """A hash of each run of ``size`` grams: a difference of running sums, moved back to the beginning."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(gram * np.cumprod(np.full(len(gram), _FACTOR)))))
+    moved = np.cumprod(np.full(len(gram), _INVERSE))[start]
+    return mixed((sums[start + size] - sums[start]) * moved).view(np.int64)
+
+
 def pieces(b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``anchor, digest, start, strings`` of the pieces of a text; a piece spans ``strings + 99`` bytes."""
     if len(b) < LENGTH:
         return (np.empty(0, np.int64),) * 4
-    gram = b.astype(np.uint64)
-    for width in (1, 2, 4):
-        gram = gram[:-width] | (gram[width:] << np.uint64(8 * width))
-    gram = mixed(gram)
+    gram = _grams(b)
     least, at, width = gram, np.arange(len(gram)), 1
     while width < LENGTH - GRAM + 1:
         step = min(width, LENGTH - GRAM + 1 - width)
@@ -49,12 +66,7 @@ def pieces(b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
         width += step
     start = np.flatnonzero(np.diff(at, prepend=-1))
     strings = np.diff(start, append=len(at))
-    # A hash of the piece's grams: a difference of running sums, moved back to the text's beginning.
-    powers = np.cumprod(np.full(len(gram), _FACTOR))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(gram * powers)))
-    moved = np.cumprod(np.full(len(gram), _INVERSE))[start]
-    digest = mixed((sums[start + strings + LENGTH - GRAM] - sums[start]) * moved)
-    return least[start].view(np.int64), digest.view(np.int64), start, strings
+    return least[start].view(np.int64), _digests(gram, start, strings + LENGTH - GRAM), start, strings
 
 
 def _all_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,6 +176,46 @@ def _runs(doc: np.ndarray, start: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": doc[first], "low": start[first], "high": start[last] + LENGTH})
 
 
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Digest and place of every 100-byte string in the pieces."""
+    for batch in batches:
+        if batch.empty:
+            continue
+        length = batch["piece"].str.len().to_numpy(np.int64)
+        count = length - LENGTH + 1
+        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        at = np.repeat(np.cumsum(length) - length, count) + within
+        gram = _grams(np.frombuffer(b"".join(map(bytes, batch["piece"])), np.uint8))
+        yield pd.DataFrame(
+            {
+                "string": _digests(gram, at, LENGTH - GRAM + 1),
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), count),
+                "low": np.repeat(batch["start"].to_numpy(), count) + within,
+            }
+        )
+
+
+def _shared_in_crowds(texts: DataFrame) -> DataFrame:
+    """Spans of the strings in ``texts`` that occur earlier in them, found by digest; no anchor meets in one task."""
+    strings = stored(texts.mapInPandas(_strings, "string long, doc_id long, low int"), "crowded-strings")
+    first = strings.groupBy("string").agg(F.min(F.struct("doc_id", "low")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = strings.join(first, "string").where(F.struct("doc_id", "low") != F.col("first"))
+    return later.select("doc_id", "low", (F.col("low") + LENGTH).alias("high"))
+
+
+def _first_texts(docs: DataFrame, distinct: DataFrame, anchors: DataFrame) -> DataFrame:
+    """``anchor, doc_id, start, piece``: the bytes of each distinct piece with one of the anchors, where it occurs first."""
+    wanted = (
+        distinct.join(anchors, "anchor", "left_semi")
+        .groupBy(F.col("first.doc_id").alias("doc_id"))
+        .agg(F.collect_list(F.struct("anchor", F.col("first.start").alias("start"), "strings")).alias("wanted"))
+    )
+    one = F.col("one")
+    cut = docs.join(wanted, "doc_id").select("doc_id", F.encode("text", "utf-8").alias("b"), F.explode("wanted").alias("one"))
+    piece = F.substring("b", one["start"] + 1, one["strings"] + LENGTH - 1)
+    return cut.select(one["anchor"].alias("anchor"), "doc_id", one["start"].alias("start"), piece.alias("piece"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, low, high``: spans of bytes covered by strings that occur earlier; spans may overlap."""
     found = docs.mapInPandas(_all_pieces, PIECE)
@@ -175,19 +227,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     copies = found.join(copied, ["anchor", "digest"]).where(F.struct("doc_id", "start") != F.col("first"))
     whole = copies.select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("strings") + LENGTH - 1).alias("high"))
 
-    contested = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1").select("anchor")
-    wanted = (
-        distinct.join(contested, "anchor", "left_semi")
-        .groupBy(F.col("first.doc_id").alias("doc_id"))
-        .agg(F.collect_list(F.struct("anchor", F.col("first.start").alias("start"), "strings")).alias("wanted"))
-    )
-    one = F.col("one")
-    cut = docs.join(wanted, "doc_id").select("doc_id", F.encode("text", "utf-8").alias("b"), F.explode("wanted").alias("one"))
-    texts = cut.select(
-        one["anchor"].alias("anchor"), "doc_id", one["start"].alias("start"), F.substring("b", one["start"] + 1, one["strings"] + LENGTH - 1).alias("piece")
-    )
+    shared = stored(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1"), "shared-anchors")
+    texts = _first_texts(docs, distinct, shared.where(F.col("variants") <= CROWD))
     partly = texts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_shared_in_collections, "doc_id long, low int, high int")
-    return whole.union(partly)
+    spans = whole.union(partly)
+    crowded = shared.where(F.col("variants") > CROWD)
+    return spans if crowded.isEmpty() else spans.union(_shared_in_crowds(_first_texts(docs, distinct, crowded)))
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

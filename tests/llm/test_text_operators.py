@@ -54,6 +54,16 @@ def test_bpe_equals_the_library(spark, odd_texts):
     assert bpe.encode(make_docs(spark, []), path).count() == 0
 
 
+def test_word_table_that_starts_afresh_gives_the_same_ids(monkeypatch):
+    monkeypatch.setattr(bpe, "TABLE_IDS", 5)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        table = bpe.WordTable(bpe._tokenizer(f.read()))
+    for words in (["one", "two,", "x" * 500], ["two,", "\x85", "three"], ["one", "two,"], []):
+        starts, lengths = table.places(words)
+        for word, start, length in zip(words, starts, lengths):
+            assert table.ids[start : start + length].tolist() == table.tokenizer.encode(word, add_special_tokens=False).ids
+
+
 def test_suffixes_of_many_texts_are_sorted():
     rng = random.Random(4)
     for _ in range(50):
@@ -62,7 +72,9 @@ def test_suffixes_of_many_texts_are_sorted():
         assert [texts[i][k:] for i, k in zip(text, offset)] == sorted(t[k:] for t in texts for k in range(len(t) + 1))
 
 
-def test_repeated_passages_equal_a_scan_of_all_strings(spark, odd_texts):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
+def test_repeated_passages_equal_a_scan_of_all_strings(spark, odd_texts, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     passage = prose(40, 9)
     texts = [*odd_texts, f"x {passage} y", f"other {passage} end", passage[:99], passage[:100]]
     seen = set()
