@@ -1,6 +1,6 @@
 """Remove passages that occur earlier in the corpus, by sorting the suffixes of many texts together.
 
-Every string of 100 bytes has an anchor: the 8 bytes in it with the least hash.
+Every string of 100 bytes has an anchor: the 16 bytes in it with the least hash.
 Equal strings have equal anchors.  Neighbouring strings with one anchor form a
 piece of text, about 140 bytes long.  Spark first finds each distinct piece and
 where it occurs first; later copies are repeats as a whole.  Different pieces
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from leavewise.llm.tables import mixed, stored
 
 LENGTH = 100
-GRAM = 8
+GRAM = 16
 COLLECTION_BYTES = 1 << 20
 # An anchor with more different pieces than this is crowded; fewer take at most 2 MB.
 CROWD = 10_000
@@ -39,11 +39,12 @@ def _bytes(text: str | None) -> np.ndarray:
 
 
 def _grams(b: np.ndarray) -> np.ndarray:
-    """A hash of the 8 bytes at every place."""
+    """A hash of the 16 bytes at every place."""
     gram = b.astype(np.uint64)
     for width in (1, 2, 4):
         gram = gram[:-width] | (gram[width:] << np.uint64(8 * width))
-    return mixed(gram)
+    gram = mixed(gram)
+    return mixed(gram[:-8] * _FACTOR + gram[8:])
 
 
 def _digests(gram: np.ndarray, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
