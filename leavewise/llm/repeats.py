@@ -27,7 +27,7 @@ from leavewise.llm.tables import mixed, stored
 
 LENGTH = 100
 GRAM = 16
-COLLECTION_BYTES = 1 << 20
+COLLECTION_BYTES = 1 << 17
 # An anchor with more different pieces than this is crowded; fewer take at most 2 MB.
 CROWD = 10_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -141,7 +141,7 @@ def repeated_strings(texts: list[bytes], doc_id: np.ndarray, start: np.ndarray)
 
 
 def _shared_in_collections(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sort pieces in collections of whole anchors, about a megabyte each; the rows come ordered by anchor."""
+    """Sort pieces in collections of whole anchors, about 128 kB each; the rows come ordered by anchor."""
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         doc, start = repeated_strings(list(map(bytes, rows["piece"])), rows["doc_id"].to_numpy(), rows["start"].to_numpy())
