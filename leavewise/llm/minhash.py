@@ -2,9 +2,11 @@
 
 A document is the set of its word shingles.  One hash per shingle falls into one
 of 252 bins, and each bin keeps its least value.  Empty bins borrow from full
-ones that a fixed random sequence names (optimal densification).  Six bins form
-a band; documents equal in one of the 42 bands are candidates.  A bucket of n
-candidates gives n - 1 pairs, all with the bucket's centre.  Each pair is
+ones that a fixed random sequence names (optimal densification).  A bin that the
+sequence leaves open, as in very short texts, takes the shingle that is least
+when mixed with the bin's own key.  Six bins form a band; documents equal in one
+of the 42 bands are candidates.  A bucket of n candidates gives n - 1 pairs, all
+with the bucket's centre.  Each pair is
 confirmed on the full shingle sets.  Rounds with other centres follow between
 groups that are still apart, until a round confirms no pair.
 
@@ -27,6 +29,7 @@ from leavewise.llm.words import shingles, word_hashes
 BANDS, ROWS = 42, 6
 BINS = BANDS * ROWS
 CENTRES = 6
+_BIN_KEYS = mixed(np.arange(BINS, dtype=np.uint64) + np.uint64(1 << 41))
 _PROBES = mixed(np.arange(64 * BINS, dtype=np.uint64) + np.uint64(1 << 40)).reshape(64, BINS) % np.uint64(BINS)
 
 
@@ -44,8 +47,10 @@ def signature(shingle_set: np.ndarray) -> np.ndarray:
             break
         at = probe[open_bins].astype(np.int64)
         source[open_bins] = np.where(full[at], at, -1)
-    source[source < 0] = np.flatnonzero(full)[0]
-    return least[source]
+    values, open_bins = least[source], np.flatnonzero(source < 0)
+    if len(open_bins):
+        values[open_bins] = shingle_set[mixed(shingle_set ^ _BIN_KEYS[open_bins, None]).argmin(axis=1)]
+    return values
 
 
 def _bands(values: np.ndarray) -> np.ndarray:

@@ -127,6 +127,16 @@ def test_near_duplicates_equal_all_pairs(spark, odd_texts):
     assert minhash.near_duplicates(make_docs(spark, [])).count() == 0
 
 
+def test_very_short_near_copies_share_a_band():
+    rng = np.random.default_rng(5)
+    for n in (5, 6):
+        for _ in range(1500):
+            longer = np.unique(rng.integers(0, 1 << 64, n, np.uint64))
+            shorter = np.delete(longer, rng.integers(n))
+            equal = minhash.signature(longer) == minhash.signature(shorter)
+            assert equal.reshape(minhash.BANDS, minhash.ROWS).all(axis=1).any()
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(101, 100), (101, 102), (100, 101)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
