@@ -5,10 +5,14 @@ of 252 bins, and each bin keeps its least value.  Empty bins borrow from full
 ones that a fixed random sequence names (optimal densification).  A bin that the
 sequence leaves open, as in very short texts, takes the shingle that is least
 when mixed with the bin's own key.  Six bins form a band; documents equal in one
-of the 42 bands are candidates.  A bucket of n candidates gives n - 1 pairs, all
-with the bucket's centre.  Each pair is
-confirmed on the full shingle sets.  Rounds with other centres follow between
-groups that are still apart, until a round confirms no pair.
+of the 42 bands are candidates.
+
+Two passes link most of them cheaply: each member of a bucket is paired with the
+bucket's smallest document, then with a few random ones.  Buckets that still span
+several groups are finished by an exact join.  It orders all shingles from rare
+to common; two sets of similarity 0.8 must then share one of the first fifth (plus
+one) of each, at places that leave room for enough common shingles.  Every pair
+is confirmed on the full shingle sets.
 
 Two sets with similarity 0.8 share no band with a probability of 3e-6.
 """
@@ -29,6 +33,7 @@ from leavewise.llm.words import shingles, word_hashes
 BANDS, ROWS = 42, 6
 BINS = BANDS * ROWS
 CENTRES = 6
+SLOTS = 1 << 20
 _BIN_KEYS = mixed(np.arange(BINS, dtype=np.uint64) + np.uint64(1 << 41))
 _PROBES = mixed(np.arange(64 * BINS, dtype=np.uint64) + np.uint64(1 << 40)).reshape(64, BINS) % np.uint64(BINS)
 
@@ -142,15 +147,16 @@ def near_duplicates(
     members = stored(bucketed.join(centres, "bucket").select("bucket", "doc_id", "centre"), "bucket-members")
     texts = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
     pairs = members.where("centre <> doc_id").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links, turn = None, 0
-    while True:
+    links = groups = None
+    for step in ("smallest", "random", "rest"):
+        if step == "random":
+            pairs = _between_groups(members, groups)
+        elif step == "rest":
+            pairs = _all_between_groups(members, groups, texts, shingle_words, percent)
         new = stored(_confirmed(stored(_possible(pairs, firsts, percent), "pairs"), texts, shingle_words, percent), "confirmed")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.union(new)
-        groups = components(links)
-        turn += 1
-        pairs = _between_groups(members, groups, turn)
+        if not new.isEmpty():
+            links = new if links is None else links.union(new)
+            groups = components(links)
 
     result = sketches.join(sets, ["set_hash", "n_shingles"], "left")
     if links is None:
@@ -161,13 +167,20 @@ def near_duplicates(
     return result.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
-def _between_groups(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each bucket's members with a few new centres, where the two are in different groups."""
-    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+def _grouped(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``bucket, doc_id, component``; a document without links is its own component."""
+    if groups is None:
+        return members.select("bucket", "doc_id", F.col("doc_id").alias("component"))
+    return members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
+
+
+def _between_groups(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Pairs of each bucket's members with a few random centres, where the two are in different groups."""
+    grouped = _grouped(members, groups)
     centres = F.array_distinct(
-        F.array(*[F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(i), "doc_id"), "doc_id", "component")) for i in range(CENTRES)])
+        F.array(*[F.min(F.struct(F.xxhash64(F.lit(i), "doc_id"), "doc_id", "component")) for i in range(CENTRES)])
     )
     apart = (
         grouped.groupBy("bucket")
@@ -181,3 +194,61 @@ def _between_groups(members: DataFrame, groups: DataFrame, turn: int) -> DataFra
         .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
         .distinct()
     )
+
+
+def _all_between_groups(members: DataFrame, groups: DataFrame | None, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs that can reach ``percent``, of documents in different groups that a bucket joins."""
+    grouped = _grouped(members, groups)
+    apart = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rest = grouped.join(apart, "bucket", "left_semi").select("doc_id", "component").distinct()
+    rest = stored(texts.join(rest, "doc_id"), "ungrouped-texts")
+    firsts = stored(_rare_shingles(rest, _slot_counts(rest, size), size, percent), "rare-shingles")
+
+    shared = firsts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    firsts = firsts.join(shared, "shingle", "left_semi")
+    left = firsts.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "n", "left")])
+    right = firsts.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n", "left")])
+    room = F.least("left_a", "left_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    apart = (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b"))
+    return left.join(right, "shingle").where(apart & room).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+
+
+def _slot_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """How many documents have a shingle in each of ``SLOTS`` slots; the table's size does not depend on the input."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for hashes in word_hashes(batch["text"]):
+                np.add.at(counts, shingles(hashes, size) % np.uint64(SLOTS), 1)
+        slots = np.flatnonzero(counts)
+        yield pd.DataFrame({"slot": slots, "n": counts[slots]})
+
+    found = docs.select("text").mapInPandas(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
+    counts = np.ones(SLOTS, np.int64)
+    counts[found["slot"].to_numpy(np.int64)] = found["n"]
+    return counts
+
+
+def _rare_shingles(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
+    """The rarest shingles of each set, one of which any set of similarity ``percent`` has among its own.
+
+    ``n`` is the size of the set, ``left`` the number of its shingles from this one
+    on.  Shingles are ordered by their slot's count, then by hash.  A shingle alone
+    in its slot is in no other document and is left out.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, component, hashes in zip(batch["doc_id"], batch["component"], word_hashes(batch["text"])):
+                found = shingles(hashes, size)
+                common = counts[found % np.uint64(SLOTS)]
+                n = len(found)
+                first = np.lexsort((found, common))[: n - -(-n * percent // 100) + 1]
+                left = n - np.arange(len(first))
+                met = common[first] > 1
+                yield pd.DataFrame(
+                    {"shingle": found[first][met].view(np.int64), "doc_id": doc_id, "component": component, "n": n, "left": left[met]}
+                )
+
+    return docs.select("doc_id", "component", "text").mapInPandas(run, "shingle long, doc_id long, component long, n long, left long")

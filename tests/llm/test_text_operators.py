@@ -127,6 +127,16 @@ def test_near_duplicates_equal_all_pairs(spark, odd_texts):
     assert minhash.near_duplicates(make_docs(spark, [])).count() == 0
 
 
+def test_few_near_copies_among_many_texts_of_one_template(spark):
+    # Invented words: 400 texts share 160 and have 20 of their own, a similarity of 0.799; one more common pair of words makes it 0.808.
+    template, own = [f"t{i}" for i in range(160)], [[f"d{d}w{i}" for i in range(20)] for d in range(400)]
+    copies = {d + 200: d for d in range(5, 200, 5)}
+    for copy, original in copies.items():
+        own[copy][-2:] = own[original][-2:]
+    groups = minhash.near_duplicates(make_docs(spark, [" ".join(template + words) for words in own]), shingle_words=2)
+    assert {r.doc_id: r.component_id for r in groups.collect() if r.component_id != r.doc_id} == copies
+
+
 def test_very_short_near_copies_share_a_band():
     rng = np.random.default_rng(5)
     for n in (5, 6):
