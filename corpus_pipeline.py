@@ -24,18 +24,33 @@ def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return language_id.identify(docs, network).where("lang_pred <> 'und'").select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a number of each row's own, in the order of ``doc_id``.
+
+    Ids that are unique and not null serve as they are.  Otherwise rows are
+    numbered in a stored copy, so that every later reading finds the same numbers.
+    """
+    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL")
+    if unclear.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return stored(ordered.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text."""
     table = f"text_digests_{uuid.uuid4().hex}"
     exact_dedup.open_index(spark, table, work_path(spark, "text-digests"))
-    kept = exact_dedup.deduplicate(docs, table).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = with_row_keys(docs)
+    kept = exact_dedup.deduplicate(rows, table, doc_id="row_key").where("kept").select(F.col("doc_id").alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares at least 80% of its five-word shingles."""
-    kept = minhash.near_duplicates(docs, shingle_words=5, percent=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = with_row_keys(docs)
+    groups = minhash.near_duplicates(rows, shingle_words=5, percent=80, doc_id="row_key")
+    return rows.join(groups.where("kept").select(F.col("doc_id").alias("row_key")), "row_key", "left_semi").select(docs.columns)
 
 
 def with_mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,3 +11,14 @@ def test_stages_keep_the_columns_and_clean_documents(spark):
         assert docs.columns == source.columns, name
     tokens = corpus_pipeline.run(spark, folder)
     assert 0.8 * source.count() < tokens.select("doc_id").distinct().count() < source.count()
+
+
+def test_null_and_repeated_ids_lose_no_clean_document_and_keep_no_copy(spark):
+    # Invented texts; the last one differs from "long" by a word.
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, "no id"), (None, "no id either"), (1, "same"), (1, "same"), (1, "other"), (2, long), (2, long + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = corpus_pipeline.without_exact_copies(spark, docs, "")
+    assert sorted(r.text for r in exact.collect()) == sorted({text for _, text in rows})
+    near = [r.text for r in corpus_pipeline.without_near_copies(spark, exact, "").collect()]
+    assert len(near) == 5 and {"no id", "no id either", "same", "other"} < set(near)
