@@ -19,9 +19,10 @@ from leavewise.sources.tables import read_table
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in which a language is found; those without a letter go."""
+    """Documents in which a language is found, named where ``lang`` is null; those without a letter go."""
     network = language_id.fit(docs.where(fold(5) != 0))
-    return language_id.identify(docs, network).where("lang_pred <> 'und'").select(docs.columns)
+    found = language_id.identify(docs, network).where("lang_pred <> 'und'")
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:

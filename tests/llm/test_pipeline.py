@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -22,3 +24,10 @@ def test_null_and_repeated_ids_lose_no_clean_document_and_keep_no_copy(spark):
     assert sorted(r.text for r in exact.collect()) == sorted({text for _, text in rows})
     near = [r.text for r in corpus_pipeline.without_near_copies(spark, exact, "").collect()]
     assert len(near) == 5 and {"no id", "no id either", "same", "other"} < set(near)
+
+
+def test_a_missing_language_is_filled_in(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    unnamed = docs.withColumn("lang", F.when(F.col("doc_id") % 10 != 0, F.col("lang")))
+    found = corpus_pipeline.with_known_language(spark, unnamed, "")
+    assert found.where("lang IS NULL").count() == 0 < found.where("doc_id % 10 = 0").count()
