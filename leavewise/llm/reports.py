@@ -8,7 +8,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leavewise.llm import bpe, exact_dedup, katz, language_id, minhash, mixing, quality, repeats, vector_search
+from leavewise.llm import (
+    bpe,
+    exact_dedup,
+    katz,
+    language_id,
+    minhash,
+    mixing,
+    quality,
+    repeats,
+    resampling,
+    toxicity,
+    vector_codes,
+    vector_search,
+)
 from leavewise.session import work_path
 from leavewise.sources.tables import read_table
 
@@ -86,3 +99,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is left without the passages that occur earlier in the corpus."""
     cut = repeats.without_repeats(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the twentieth of them drawn by it."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A four-byte code for every vector and what is lost by it."""
+    coded = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    return coded.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic; the labels of a third of the documents are held out of the fitting."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold(3) == 1
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    share = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    scored = toxicity.with_toxicity(docs, toxicity.fit(docs.where(~held_out), labels.where("toxic = 1"), share))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
