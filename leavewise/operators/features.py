@@ -10,10 +10,11 @@ Categorical features: missing values become the most frequent training value
 training category, sorted by code point, none dropped; an unseen value gives
 all zeros.  Values are compared exactly as stored.
 
-The fitted statistics are written as literals into a ``SQLTransformer``
-followed by a ``VectorAssembler``, so the fitted preprocessing is a plain
-MLlib ``PipelineModel`` that saves, reloads and streams with no custom
-classes.
+The fitted statistics are written as literals into a ``SQLTransformer``,
+followed by an index of the categories, sparse indicators and a
+``VectorAssembler``.  So the fitted preprocessing is a plain MLlib
+``PipelineModel`` that saves, reloads and streams with no custom classes, and
+a row's vector grows with its categorical columns, not with their categories.
 
 The exact median never holds a column in one task: distinct values are counted,
 and their ranks come from range-partitioned running totals.
@@ -21,20 +22,18 @@ and their ranks come from range-partitioned running totals.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leavewise.functions.columns import nan_to_null, sql_double, sql_string
 from leavewise.operators.ordering import running_totals
 from leavewise.schema import CHURN, FeatureSchema
 
-MAX_CATEGORIES = 10_000
-
 
 def numeric_values(df: DataFrame, numeric_cols: Sequence[str]) -> DataFrame:
     """(feature, value) for every non-missing numeric value."""
@@ -104,7 +103,8 @@ class FittedPreprocessing:
     means: dict[str, float]
     sds: dict[str, float]
     modes: dict[str, str | None]
-    categories: dict[str, list[str]]
+    # Per categorical column: each training value's share of the rows, missing ones filled, in code-point order.
+    categories: dict[str, dict[str, float]]
     numeric_used: list[str] = field(default_factory=list)
 
     def feature_names(self) -> list[str]:
@@ -123,41 +123,55 @@ class FittedPreprocessing:
         col = f"CAST(`{c}` AS STRING)"
         return f"coalesce({col}, {sql_string(mode)})" if mode is not None else col
 
-    def indicator_sql(self, c: str, value: str) -> str:
-        return f"CASE WHEN {self.filled_category_sql(c)} = {sql_string(value)} THEN 1 ELSE 0 END"
-
-    def column_sql(self) -> list[tuple[str, str]]:
-        """(output name, SQL expression) of every model input position, in order."""
-        out = [(f"__x{i}", self.numeric_sql(c)) for i, c in enumerate(self.numeric_used)]
-        i = len(out)
-        for c in self.schema.categorical_cols:
-            for v in self.categories[c]:
-                out.append((f"__x{i}", f"CAST({self.indicator_sql(c, v)} AS DOUBLE)"))
-                i += 1
-        return out
+    def indicators(self, c: str) -> Column:
+        """One 0/1 entry per training category of ``c``, in order."""
+        if not self.categories[c]:
+            return F.array().cast("array<int>")
+        value = F.expr(self.filled_category_sql(c))
+        return F.transform(F.lit(list(self.categories[c])), lambda v: F.coalesce((v == value).cast("int"), F.lit(0)))
 
     def pipeline_model(self, output_col: str = "features") -> PipelineModel:
-        cols = self.column_sql()
-        select = ", ".join(f"{expr} AS {name}" for name, expr in cols)
-        sqlt = SQLTransformer(statement=f"SELECT *, {select} FROM __THIS__")
-        asm = VectorAssembler(inputCols=[n for n, _ in cols], outputCol=output_col, handleInvalid="error")
-        return PipelineModel(stages=[sqlt, asm])
+        numerics = [f"__x{i}" for i in range(len(self.numeric_used))]
+        coded = [c for c in self.schema.categorical_cols if self.categories[c]]
+        texts, places, blocks = ([f"__{kind}{i}" for i in range(len(coded))] for kind in "tib")
+        columns = [*map(self.numeric_sql, self.numeric_used), *map(self.filled_category_sql, coded)]
+        select = "".join(f", {sql} AS {name}" for sql, name in zip(columns, [*numerics, *texts]))
+        stages = [SQLTransformer(statement=f"SELECT *{select} FROM __THIS__")]
+        if coded:
+            indexes = [StringIndexerModel.from_labels(list(self.categories[c]), t, p, "keep") for c, t, p in zip(coded, texts, places)]
+            # The encoder reads the number of categories from the indexes' column metadata, so it needs no rows.
+            empty = SparkSession.active().createDataFrame([], ", ".join(f"{t} string" for t in texts))
+            encoder = OneHotEncoder(inputCols=places, outputCols=blocks, dropLast=True).fit(PipelineModel(indexes).transform(empty))
+            stages += [*indexes, encoder]
+        return PipelineModel(stages=[*stages, VectorAssembler(inputCols=[*numerics, *blocks], outputCol=output_col, handleInvalid="error")])
 
     def feature_array(self, df: DataFrame, output_col: str = "features") -> DataFrame:
         """The model input as an ``array<double>`` column (same values as the vector)."""
-        exprs = [F.expr(e) for _, e in self.column_sql()]
-        return df.withColumn(output_col, F.array(*exprs))
+        numerics = F.array(*[F.expr(self.numeric_sql(c)) for c in self.numeric_used]).cast("array<double>")
+        return df.withColumn(output_col, F.concat(numerics, *[self.indicators(c).cast("array<double>") for c in self.schema.categorical_cols]))
+
+    def log_odds_parts(self, coefficients: Mapping[str, float]) -> dict[str, Column]:
+        """What each raw feature adds to a row's log-odds under a linear model; 0 for an unseen category."""
+        parts = {c: F.expr(self.numeric_sql(c)) * coefficients[c] for c in self.numeric_used}
+        for c in self.schema.categorical_cols:
+            known = F.map_from_arrays(F.lit(list(self.categories[c])), F.lit([coefficients[f"{c}_{v}"] for v in self.categories[c]]))
+            parts[c] = F.coalesce(F.try_element_at(known, F.expr(self.filled_category_sql(c))), F.lit(0.0)) if self.categories[c] else F.lit(0.0)
+        return parts
+
+    def mean_part(self, feature: str, coefficients: Mapping[str, float]) -> float:
+        """The mean of the feature's part over the fitting rows; scaled numerics have mean 0."""
+        return sum(share * coefficients[f"{feature}_{v}"] for v, share in self.categories.get(feature, {}).items())
 
 
 def fit_preprocessing(train: DataFrame, schema: FeatureSchema = CHURN) -> FittedPreprocessing:
     """Fit medians, means, sds, modes and vocabularies on ``train``.
 
-    Only small per-feature results reach the driver; the vocabulary size is
-    checked against ``MAX_CATEGORIES`` before it is used.
+    Only per-feature statistics and the categories with their counts, which the
+    model holds anyway, reach the driver.
     """
     num = list(schema.numeric_cols)
     cat = list(schema.categorical_cols)
-    medians = {r["feature"]: r["fill_value"] for r in median_fill_values(train, num).collect()}
+    medians = {r["feature"]: r["fill_value"] for r in median_fill_values(train, num).collect()} if num else {}
     used = [c for c in num if medians.get(c) is not None]
     moments = {}
     if used:
@@ -169,22 +183,23 @@ def fit_preprocessing(train: DataFrame, schema: FeatureSchema = CHURN) -> Fitted
         for c in used:
             sd = row[f"s_{c}"]
             moments[c] = (float(row[f"m_{c}"]), 1.0 if not sd else float(sd))
-    modes = {r["feature"]: r["fill_value"] for r in mode_fill_values(train, cat).collect()}
-    vocab = category_values(train, cat)
-    n_vocab = vocab.count()
-    if n_vocab > MAX_CATEGORIES:
-        raise ValueError(f"{n_vocab} categories exceed the one-hot limit of {MAX_CATEGORIES}")
-    cats: dict[str, list[str]] = {c: [] for c in cat}
-    for r in vocab.collect():
-        cats[r["feature"]].append(r["value"])
-    for c in cat:
-        cats[c] = sorted(cats[c], key=lambda s: s.encode("utf-8"))
+    counts: dict[str, dict[str | None, int]] = {c: {} for c in cat}
+    if cat:
+        values = F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in cat]))
+        for feature, value, n in train.select(values).groupBy("feature", "value").count().toLocalIterator():
+            counts[feature][value] = n
+    modes, categories = {}, {}
+    for c, found in counts.items():
+        rows, missing = sum(found.values()), found.pop(None, 0)
+        ordered = sorted(found, key=lambda v: v.encode("utf-8"))
+        modes[c] = max(ordered, key=found.get, default=None)
+        categories[c] = {v: (found[v] + missing * (v == modes[c])) / rows for v in ordered}
     return FittedPreprocessing(
         schema=schema,
         medians=medians,
         means={c: moments[c][0] for c in used},
         sds={c: moments[c][1] for c in used},
         modes=modes,
-        categories=cats,
+        categories=categories,
         numeric_used=used,
     )

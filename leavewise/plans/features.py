@@ -52,12 +52,7 @@ def one_hot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 indicator arrays of each request's Geography and Gender over the training categories."""
     fitted = fitted_on_customers(spark, data_dir)
     req = read_table(spark, data_dir, "scoring_requests")
-    arrays = [
-        F.array(*[F.expr(fitted.indicator_sql(c, v)) for v in fitted.categories[c]]).cast("array<int>").alias(
-            f"{c.lower()}_onehot"
-        )
-        for c in CHURN.categorical_cols
-    ]
+    arrays = [fitted.indicators(c).alias(f"{c.lower()}_onehot") for c in CHURN.categorical_cols]
     return req.select("request_id", *arrays)
 
 

@@ -2,18 +2,21 @@
 
 Fitting rows are the customers of ``bank_customers`` (each once), split
 70/15/15 stratified and seeded where a report scores held-out rows.  Reports
-that need the tuned winner, its threshold or the run report read the stored
-training run of the folder (see :func:`leavewise.plans.training.stored_run`).
+on the search read the folder's stored training run
+(:func:`leavewise.plans.training.stored_run`); reports that score new customers
+take the deployed one (:func:`leavewise.plans.training.deployed_run`).
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leavewise.operators import models as MD
 from leavewise.operators import targeting as T
-from leavewise.operators.explain import odds_ratios, permutation_importance
+from leavewise.operators.explain import odds_ratios, permutation_importance, risk_factors
 from leavewise.operators.ordering import rank_in_groups
 from leavewise.operators.sampling import stratified_split
 from leavewise.plans import training as TR
@@ -98,6 +101,13 @@ def logreg_odds_ratios(spark: SparkSession, data_dir: str, C: float = 1.0) -> Da
     return odds_ratios(spark, model, prep.preprocessing)
 
 
+def request_churn_reasons(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
+    """How much each customer feature raises or lowers each request's churn odds under the logistic model."""
+    model, prep = MD.fit_pipeline(customers(spark, data_dir), "logreg", {"C": C})
+    req = read_table(spark, data_dir, "scoring_requests").dropDuplicates(["request_id"])
+    return risk_factors(model, prep.preprocessing, req, ["request_id"])
+
+
 def validation_permutation_importance(spark: SparkSession, data_dir: str, kind: str = "hgb") -> DataFrame:
     """ROC-AUC drop from shuffling each raw feature on the validation split, 8 seeded repeats."""
     sp = split_customers(spark, data_dir)
@@ -131,23 +141,45 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training run report, read back."""
-    return S.read_report(spark, TR.stored_run(spark, data_dir).metrics)
+    return S.read_report(spark, TR.deployed_run(spark, data_dir).metrics)
 
 
 def scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch scoring of all requests with the stored model and threshold, written and read back."""
-    run = TR.stored_run(spark, data_dir)
     rows = read_table(spark, data_dir, "scoring_requests")
-    return TR.score_job(spark, run.best_model, run.best_threshold, rows, work_path(spark, "scored_requests"))
+    return TR.score_job(spark, TR.deployed_run(spark, data_dir), rows, work_path(spark, "scored_requests"))
+
+
+def scored_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded CSV files scored with the stored model, threshold and manifest, and written back as CSV."""
+    uploads = read_table(spark, data_dir, "csv_uploads")
+    rows = TR.score_csv_uploads(spark, TR.deployed_run(spark, data_dir), uploads, work_path(spark, "scored-uploads"))
+    return rows.select("upload_id", "line_no", "churn_proba", "churn_pred")
+
+
+# A model that may know neither the customers' gender nor their age.
+WITHOUT_GENDER_AND_AGE = replace(
+    CHURN,
+    drop_cols=(*CHURN.drop_cols, "Gender", "Age"),
+    categorical_cols=("Geography",),
+    numeric_cols=tuple(c for c in CHURN.numeric_cols if c != "Age"),
+)
+
+
+def requests_scored_without_gender_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees on fewer columns, stored with their own manifest, loaded again and applied to all requests."""
+    run = TR.store_model_run(spark, read_table(spark, data_dir, "bank_customers"), work_path(spark, "reduced-model"), "hgb", WITHOUT_GENDER_AND_AGE)
+    scored = TR.score_job(spark, run, read_table(spark, data_dir, "scoring_requests"), work_path(spark, "reduced-scores"))
+    return scored.select("request_id", "churn_proba", "churn_pred")
 
 
 def request_contact_list(
     spark: SparkSession, data_dir: str, fraction: float = 0.10, scenario: str = "baseline", output_path: str | None = None
 ) -> DataFrame:
     """Score each run's requests, flag its top ``fraction`` and attach expected value; written and read back."""
-    run = TR.stored_run(spark, data_dir)
+    run = TR.deployed_run(spark, data_dir)
     req = read_table(spark, data_dir, "scoring_requests").dropDuplicates(["request_id"])
-    scored = TR.score_requests(spark, run.best_model, run.best_threshold, req)
+    scored = TR.score_requests(spark, run.best_model, run.best_threshold, req, run.feature_schema)
     ranked = rank_in_groups(
         scored.select("request_id", "batch_id", "CustomerId", "churn_proba"),
         ["batch_id"],

@@ -20,8 +20,10 @@ serve selection, the threshold and the importance, and the test rows stay
 untouched until the end.  Class weighting inflates the forest's and the
 logistic model's probabilities; campaign values take them at face value.
 
-:func:`score_requests` loads a stored pipeline and threshold and appends
-``churn_proba`` and ``churn_pred`` to any table with the feature columns.
+:func:`score_requests` loads a stored pipeline, threshold and feature manifest
+and appends ``churn_proba`` and ``churn_pred`` to any table with the manifest's
+feature columns.  :func:`store_model_run` fits and stores a single model, also on
+another set of columns.
 """
 
 from __future__ import annotations
@@ -39,8 +41,9 @@ from leavewise.operators import profile as PR
 from leavewise.operators.explain import odds_ratios, permutation_importance
 from leavewise.operators.sampling import stratified_split
 from leavewise.operators.tuning import CANDIDATES, SEARCH_SPACES, compare_candidates, params_text
-from leavewise.schema import CHURN, FeatureSchema
-from leavewise.session import code_version, work_path
+from leavewise.schema import CHURN, TRAINING_TYPES, FeatureSchema
+from leavewise.session import code_version, stored, work_path
+from leavewise.sources import csv as CSV
 from leavewise.sources import stores as S
 from leavewise.sources.tables import read_table
 from leavewise.sources.validation import require_scoring_columns
@@ -202,13 +205,35 @@ def train_job(
     return spark.read.parquet(out.summary)
 
 
-def score_requests(spark: SparkSession, model_path: str, threshold_path: str | None, rows: DataFrame) -> DataFrame:
+def store_model_run(
+    spark: SparkSession, customers: DataFrame, output_dir: str, kind: str, schema: FeatureSchema, seed: int = 42
+) -> RunPaths:
+    """Fit ``kind`` with its default settings on the training split; store model, threshold and manifest.
+
+    The threshold is the grid value with the highest F1 on the validation split.
+    """
+    out = RunPaths(output_dir)
+    validate_training_columns(customers, schema)
+    split = stored(stratified_split(customers.dropDuplicates([schema.key]), schema.key, schema.target, seed), "split-customers")
+    model, prepared = MD.fit_pipeline(split.where("split = 'train'").drop("split"), kind, schema=schema, seed=seed)
+    prepared.data.unpersist()
+    chosen = M.best_f1_threshold(_labelled(model, split.where("split = 'valid'"), schema), ["_g"]).first()
+    S.save_model(model, out.best_model)
+    S.write_threshold(spark, kind, float(chosen["threshold"]) if chosen else grid_value(0), out.best_threshold)
+    S.write_manifest(spark, schema, out.feature_schema)
+    return out
+
+
+def score_requests(
+    spark: SparkSession, model_path: str, threshold_path: str | None, rows: DataFrame, manifest_path: str | None = None
+) -> DataFrame:
     """Every input column, then churn_proba and churn_pred (churn_proba >= threshold).
 
-    Same-named input columns are replaced.  Fails, naming them, when
-    required feature columns are missing.
+    Same-named input columns are replaced.  Fails before scoring when feature
+    columns of the stored manifest are missing, naming them; without a manifest,
+    the churn columns are required.
     """
-    require_scoring_columns(rows, CHURN)
+    require_scoring_columns(rows, S.read_manifest(spark, manifest_path) if manifest_path else CHURN)
     model = S.load_model(model_path)
     threshold = S.read_threshold(spark, threshold_path)
     base = rows.drop("churn_proba", "churn_pred")
@@ -220,14 +245,40 @@ def score_requests(spark: SparkSession, model_path: str, threshold_path: str | N
     )
 
 
-def score_job(
-    spark: SparkSession, model_path: str, threshold_path: str | None, rows: DataFrame, output_path: str
-) -> DataFrame:
-    """Score ``rows`` with the stored model and threshold and write the scored table."""
-    score_requests(spark, model_path, threshold_path, rows).write.mode("overwrite").parquet(output_path)
+def score_job(spark: SparkSession, run: RunPaths, rows: DataFrame, output_path: str) -> DataFrame:
+    """Score ``rows`` with a stored run's model and threshold and write the scored table."""
+    score_requests(spark, run.best_model, run.best_threshold, rows, run.feature_schema).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
 
+def score_csv_uploads(spark: SparkSession, run: RunPaths, uploads: DataFrame, output_dir: str) -> DataFrame:
+    """Score uploaded CSV files with a stored run and write them back with two more columns.
+
+    A file is scored when its header names every feature of the run's manifest.
+    Under ``output_dir`` lie ``rows`` (upload_id, line_no, line, churn_proba,
+    churn_pred), ``files/upload_id=...`` (the scored lines as headered CSV; the parts
+    of a long file follow each other by name), ``quarantine_lines`` and
+    ``rejected_files``, which names the missing columns.
+    """
+    out = RunPaths(output_dir)
+    manifest = S.read_manifest(spark, run.feature_schema)
+    types = {c: TRAINING_TYPES.get(c, "string" if c in manifest.categorical_cols else "double") for c in manifest.feature_cols}
+    typed, quarantined, rejected = CSV.type_lines(uploads, types, label=None, keep=["line"])
+    scored = score_requests(spark, run.best_model, run.best_threshold, typed, run.feature_schema)
+    scored.select("upload_id", "line_no", "line", "churn_proba", "churn_pred").write.mode("overwrite").parquet(out.rows)
+    quarantined.write.mode("overwrite").parquet(out.quarantine_lines)
+    rejected.write.mode("overwrite").parquet(out.rejected_files)
+
+    rows = spark.read.parquet(out.rows)
+    headers = uploads.where("line_no = 1").join(spark.read.parquet(out.rejected_files), "upload_id", "left_anti")
+    lines = rows.select("upload_id", "line_no", F.concat_ws(",", "line", "churn_proba", "churn_pred").alias("value")).unionByName(
+        headers.select("upload_id", "line_no", F.concat("line", F.lit(",churn_proba,churn_pred")).alias("value"))
+    )
+    in_order = lines.repartitionByRange("upload_id", "line_no").sortWithinPartitions("upload_id", "line_no").drop("line_no")
+    in_order.write.mode("overwrite").partitionBy("upload_id").text(out.files)
+    return rows
+
+
 # Training runs stored for the reports below, by the rows they were trained on and the seed.
 
 
@@ -243,6 +294,22 @@ def run_folder(spark: SparkSession, customers: DataFrame, seed: int = 42) -> Run
     return RunPaths(f"{shared.rstrip('/')}/training-run-{tag}" if shared else work_path(spark, f"training-run-{tag}", fresh=False))
 
 
+def deployed_run(spark: SparkSession, data_dir: str, seed: int = 42) -> RunPaths:
+    """The run that scores new customers: the tuned one where it is stored, else one without a search.
+
+    Scoring doesn't wait for a search.  Without a stored run, the candidates are
+    fitted once with their default settings, compared and stored.
+    """
+    customers = read_table(spark, data_dir, "bank_customers")
+    tuned = run_folder(spark, customers, seed)
+    if S.exists(spark, tuned.done):
+        return tuned
+    out = RunPaths(f"{tuned.root}-untuned")
+    if not S.exists(spark, out.done):
+        train_job(spark, customers, out.root, seed=seed, spaces={})
+    return out
+
+
 def stored_run(spark: SparkSession, data_dir: str, seed: int = 42, **kw) -> RunPaths:
     """The training run on the folder's labelled extract, run now unless already stored."""
     customers = read_table(spark, data_dir, "bank_customers")

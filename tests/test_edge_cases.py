@@ -22,7 +22,7 @@ def test_fill_values_and_encoding(spark):
     fitted = FE.fit_preprocessing(_frame(spark), SCHEMA)
     assert fitted.medians["x"] == 2.5
     assert fitted.modes["cat"] == "a"
-    assert fitted.categories["cat"] == ["a", "b", "c"]
+    assert list(fitted.categories["cat"]) == ["a", "b", "c"]
     assert fitted.sds["const"] == 1.0
     req = spark.createDataFrame([(7, "zz", 4.0, 1.0), (8, None, None, 1.0)], "id long, cat string, x double, const double")
     out = {r.id: r.features for r in fitted.feature_array(req).collect()}

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from leavewise.plans import training
+from leavewise.plans import modeling, training
 from leavewise.session import work_path
 from leavewise.sources.csv import split_fields
 from leavewise.sources.tables import read_table
@@ -56,3 +56,40 @@ def test_very_long_quoted_fields_are_split(spark):
     line = f'1,"{long}",,"x",last'
     fields = spark.createDataFrame([(line,)], "line string").select(split_fields(F.col("line")).alias("f")).first().f
     assert fields == ["1", long.replace('""', '"'), "", "x", "last"]
+
+
+def test_a_later_session_scores_uploaded_files(spark, run):
+    out, _ = run
+    # Made-up uploads: two name all features, in different orders; the third spells one wrongly.
+    names = "CreditScore,Geography,Gender,Age,Tenure,Balance,NumOfProducts,HasCrCard,IsActiveMember,EstimatedSalary"
+    lines = {
+        1: [names, "600,France,Male,40,3,0.0,1,1,1,50000.5", "", "600,France,Male,NA,3,NaN,1,1,1,", "600,France,Male,old,3,0,1,1,1,1", "1,2"],
+        2: ["Note," + ",".join(reversed(names.split(","))), '"a, ""b""",50000.5,1,1,1,0.0,3,40,Male,France,600'],
+        3: [names.replace("Age", "age"), "600,France,Male,40,3,0.0,1,1,1,50000.5"],
+    }
+    rows = [(u, i + 1, line) for u, file in lines.items() for i, line in enumerate(file)]
+    later = spark.newSession()
+    target = training.RunPaths(work_path(spark, "scored-files"))
+    scored = training.score_csv_uploads(later, out, later.createDataFrame(rows, "upload_id long, line_no int, line string"), target.root)
+    found = {(r.upload_id, r.line_no): r for r in scored.collect()}
+    assert set(found) == {(1, 2), (1, 4), (2, 2)}
+    assert found[1, 2].churn_proba == found[2, 2].churn_proba and 0 <= found[1, 4].churn_proba <= 1
+    assert {(r.upload_id, r.line_no) for r in later.read.parquet(target.quarantine_lines).collect()} == {(1, 5), (1, 6)}
+    assert [(r.upload_id, r.missing) for r in later.read.parquet(target.rejected_files).collect()] == [(3, ["Age"])]
+    again = later.read.csv(f"{target.files}/upload_id=2", header=True, escape='"').collect()
+    assert [(r.Note, float(r.churn_proba), int(r.churn_pred)) for r in again] == [('a, "b"', found[2, 2].churn_proba, found[2, 2].churn_pred)]
+
+
+def test_a_model_keeps_to_its_own_manifest(spark, sf01):
+    customers = read_table(spark, sf01, "bank_customers")
+    run = training.store_model_run(spark, customers, work_path(spark, "reduced"), "logreg", modeling.WITHOUT_GENDER_AND_AGE)
+    later = spark.newSession()
+    requests = read_table(later, sf01, "scoring_requests").limit(300).cache()
+    columns = ["request_id", "churn_proba", "churn_pred"]
+
+    def scores(rows):
+        return sorted(training.score_requests(later, run.best_model, run.best_threshold, rows, run.feature_schema).select(columns).collect())
+
+    assert scores(requests) == scores(requests.drop("Gender", "Age")) == scores(requests.withColumn("Age", F.lit(None).cast("long")))
+    with pytest.raises(ValueError, match="Tenure"):
+        scores(requests.drop("Tenure"))
