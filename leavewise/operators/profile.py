@@ -6,6 +6,8 @@
                               class, each class over its own range (or one
                               shared range with ``shared_edges=True``).
 * :func:`correlation_matrix`  Pearson correlations on pairwise-complete rows.
+* :func:`elevated_segments`   trait combinations with a higher rate than each of
+                              their traits explains.
 
 Per-column work is done once over an unpivoted ``(feature, value)`` view, so
 adding columns adds rows, not passes.
@@ -14,11 +16,13 @@ adding columns adds rows, not passes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.functions.columns import nan_to_null
+from leavewise.session import stored
 
 
 def class_balance(df: DataFrame, target: str) -> DataFrame:
@@ -165,3 +169,32 @@ def balanced_weights(df: DataFrame, target: str, label_alias: str | None = None)
     counts = df.groupBy(F.col(target).cast("int").alias(lab)).agg(F.count(F.lit(1)).alias("n_class"))
     total = F.sum("n_class").over(Window.partitionBy())
     return counts.withColumn("weight", total.cast("double") / (F.col("n_class") * 2).cast("double"))
+
+
+def elevated_segments(df: DataFrame, traits: Sequence[str], target: str, percent: int = 1) -> DataFrame:
+    """Combinations of traits whose rate exceeds that of every wider combination.
+
+    A segment holds at least ``percent`` of all rows.  Traits it leaves open are null; a
+    row's null trait belongs to no value.  Adds n, churners, churn_rate, lift (against all
+    rows) and rank.  The share bounds the segments that are compared, at any number of rows.
+    """
+    count = len(traits)
+    total, positives = df.agg(F.count(F.lit(1)), F.sum(target)).first()
+    cells = df.cube(*traits).agg(F.grouping_id().alias("open"), F.count(F.lit(1)).alias("n"), F.sum(target).cast("long").alias("churners"))
+    is_open = {t: F.col("open").bitwiseAND(1 << (count - 1 - i)) != 0 for i, t in enumerate(traits)}
+    whole = reduce(lambda a, b: a & b, [is_open[t] | F.col(t).isNotNull() for t in traits])
+    segments = cells.where(whole & (F.col("n") * 100 >= total * percent)).withColumn("churn_rate", F.col("churners") / F.col("n"))
+    segments = stored(segments, "segments")
+
+    wider = segments.select(F.col("open").alias("_open"), F.col("churn_rate").alias("_rate"), *[F.col(t).alias(f"_{t}") for t in traits])
+    more_open = F.filter(F.sequence(F.lit(0).cast("long"), F.lit((1 << count) - 1).cast("long")), lambda m: (m.bitwiseAND(F.col("open")) == F.col("open")) & (m != F.col("open")))
+    narrowed = segments.withColumn("_open", F.explode(more_open))
+    same = [
+        F.when(F.col("s._open").bitwiseAND(1 << (count - 1 - i)) == 0, F.col(f"s.{t}")).eqNullSafe(F.col(f"w._{t}")) for i, t in enumerate(traits)
+    ]
+    pairs = narrowed.alias("s").join(wider.alias("w"), [F.col("s._open") == F.col("w._open"), *same])
+    kept = pairs.groupBy(*[f"s.{c}" for c in segments.columns]).agg(F.max("_rate").alias("_most")).where("churn_rate > _most")
+    order = Window.orderBy(F.col("churn_rate").desc())
+    return kept.select(
+        *traits, "n", "churners", "churn_rate", (F.col("churn_rate") / F.lit((positives or 0) / max(total, 1))).alias("lift"), F.rank().over(order).alias("rank")
+    )

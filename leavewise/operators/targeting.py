@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.operators.approx import approx_top_fraction_cutoff
+from leavewise.operators.metrics import threshold_sweep
 from leavewise.operators.ordering import rank_in_groups
 
 SCORE_ORDER = [("churn_proba", False), ("CustomerId", True), ("score_id", True)]
@@ -270,3 +271,34 @@ def profit_by_list_size(
         "k",
         _profit(F.col("_cum_p"), F.col("k")).alias("profit"),
     )
+
+
+def profit_threshold_backtest(labelled: DataFrame, scenarios: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per run, model and scenario: the threshold that earned most in the model's earlier runs, and its profit now.
+
+    A contact earns ``label * s * V - C``.  Of the grid thresholds within
+    ``tolerance`` of the most, the lowest is taken; a model's first run takes 0.5.
+    Only the 181 totals of each run are compared, never its scores.
+    """
+    run = ["batch_id", "model_name"]
+    reached = threshold_sweep(labelled, run).select(*run, "threshold", "tp", (F.col("tp") + F.col("fp")).alias("contacts"))
+    earlier = Window.partitionBy("model_name", "threshold").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    totals = reached.withColumns({"_tp": F.sum("tp").over(earlier), "_contacts": F.sum("contacts").over(earlier)})
+
+    def profit(tp: str, contacts: str) -> Column:
+        return F.col(tp) * F.col("sc.s") * F.col("sc.V") - F.col(contacts) * F.col("sc.C")
+
+    priced = totals.withColumn("sc", F.explode(scenario_array(scenarios)))
+    priced = priced.select(*run, "sc", "threshold", "contacts", profit("tp", "contacts").alias("profit"), profit("_tp", "_contacts").alias("_earlier"))
+    most = F.max("_earlier").over(Window.partitionBy(*run, "sc.scenario"))
+    best = priced.withColumn("_most", most).where(F.col("_earlier") >= F.col("_most") - tolerance)
+    best = best.groupBy(*run, F.col("sc.scenario").alias("scenario")).agg(
+        F.min_by(F.struct("threshold", "contacts", "profit"), "threshold").alias("chosen")
+    )
+    half = F.col("churn_proba") >= 0.5
+    default = labelled.groupBy(*run).agg(F.count_if(half & (F.col("label") == 1)).alias("_tp"), F.count_if(half).alias("_contacts"))
+    default = default.withColumn("sc", F.explode(scenario_array(scenarios))).select(
+        *run, F.col("sc.scenario").alias("scenario"), F.struct(F.lit(0.5).alias("threshold"), F.col("_contacts").alias("contacts"), profit("_tp", "_contacts").alias("profit")).alias("default")
+    )
+    both = default.join(best, [*run, "scenario"], "left").withColumn("used", F.coalesce("chosen", "default"))
+    return both.select(*run, "scenario", "used.*", F.col("default.profit").alias("default_profit"))

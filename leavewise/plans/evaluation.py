@@ -205,7 +205,7 @@ def champion_challenger_by_run(
         F.max(F.when(F.col("model_name") == champion, F.col("roc_auc"))).alias("auc_hgb"),
         F.max(F.when(F.col("model_name") == challenger, F.col("roc_auc"))).alias("auc_challenger"),
     )
-    runs = both.select("batch_id").distinct()
+    runs = latest.groupBy("batch_id").agg(F.countDistinct("model_name").alias("_models")).where("_models = 2").select("batch_id")
     return runs.join(wide, "batch_id", "left").select(
         "batch_id",
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
@@ -223,6 +223,17 @@ def champion_challenger_by_run(
     )
 
 
+def challenger_wins_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's winner and the challenger's share of wins up to it."""
+    # One row per run, so the window stays small at any number of scores.
+    so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wins = F.count_if(F.col("winner") == "hgb_challenger").over(so_far)
+    runs = F.count(F.lit(1)).over(so_far)
+    return champion_challenger_by_run(spark, data_dir).select(
+        "batch_id", "auc_hgb", "auc_challenger", "winner", runs.alias("runs"), wins.alias("challenger_wins"), (wins / runs).alias("win_rate")
+    )
+
+
 def model_evaluation_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the per-run, per-model evaluation report as Parquet and return it as read back."""
     path = output_path or work_path(spark, "model_evaluation")

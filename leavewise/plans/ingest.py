@@ -8,9 +8,10 @@ rows), ``quarantine_lines`` and ``rejected_files``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leavewise.schema import TRAINING_TYPES
-from leavewise.session import work_path
+from leavewise.schema import CHURN, TRAINING_COLUMNS, TRAINING_TYPES
+from leavewise.session import stored, work_path
 from leavewise.sources import csv as C
 from leavewise.sources.tables import read_table
 
@@ -50,3 +51,44 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_path: str | None =
     df = read_table(spark, data_dir, "bank_customers")
     C.write_csv(df, path)
     return C.read_csv(spark, path, TRAINING_TYPES)
+
+
+# Which uploaded line a customer's row comes from; later ones replace earlier ones.
+ORIGIN = {"uploaded_at": "timestamp", "upload_id": "bigint", "line_no": "int"}
+
+
+def merge_uploads(extract: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """One row per customer: the newest uploaded one, or else the extract's.
+
+    Both hold the training columns.  ``uploaded`` also names each row's origin, and so
+    does an extract that was merged before.  A row is taken whole, with its nulls.
+    Merging the same uploads again, or in another order, gives the same rows.
+    """
+    known = [F.col(c) if c in extract.columns else F.lit(None).cast(t).alias(c) for c, t in ORIGIN.items()]
+    rows = extract.select(*TRAINING_COLUMNS, *known).unionByName(uploaded.select(*TRAINING_COLUMNS, *ORIGIN))
+    newest = F.max_by(F.struct(*TRAINING_COLUMNS, *ORIGIN), F.struct(*ORIGIN))
+    return rows.groupBy(F.col(CHURN.key).alias("_customer")).agg(newest.alias("row")).select("row.*")
+
+
+def refresh_extract(spark: SparkSession, extract: DataFrame, lines: DataFrame, output_path: str) -> DataFrame:
+    """Merge uploaded files into the training extract.
+
+    Writes ``extract``, replacing an earlier one (which may be the input), and
+    ``quarantine_lines`` and ``rejected_files``.  Lines without a customer number are
+    quarantined too.
+    """
+    root = output_path.rstrip("/")
+    typed, quarantined, rejected = C.type_lines(lines, TRAINING_TYPES, keep=["uploaded_at"])
+    typed = stored(typed, "typed-uploads")
+    unnamed = typed.where(F.col(CHURN.key).isNull()).select("upload_id", "line_no", F.lit(f"no {CHURN.key}").alias("reason"))
+    quarantined.unionByName(unnamed).write.mode("overwrite").parquet(f"{root}/quarantine_lines")
+    rejected.write.mode("overwrite").parquet(f"{root}/rejected_files")
+    merged = stored(merge_uploads(extract, typed.where(F.col(CHURN.key).isNotNull())), "merged-extract")
+    merged.write.mode("overwrite").parquet(f"{root}/extract")
+    return spark.read.parquet(f"{root}/extract")
+
+
+def refreshed_extract(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The labelled extract with all uploads merged in, and the uploaded line each row comes from."""
+    path = output_path or work_path(spark, "training-extract")
+    return refresh_extract(spark, read_table(spark, data_dir, "bank_customers"), uploads(spark, data_dir), path).drop("uploaded_at")

@@ -127,3 +127,11 @@ def profile_job(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         df.write.mode("overwrite").parquet(f"{out}/{name}")
         written.append((name, f"{out}/{name}", spark.read.parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(written, "profile string, path string, rows long")
+
+
+def high_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trait combinations that churn more than each of their traits explains, for at least 1% of customers."""
+    traits = ["Geography", "Gender", "NumOfProducts", "IsActiveMember", "age_from"]
+    rows = customers(spark, data_dir, ["Geography", "Gender", "NumOfProducts", "IsActiveMember", "Age", CHURN.target])
+    decade = (F.floor(F.col("Age") / 10) * 10).cast("long")
+    return PR.elevated_segments(rows.withColumn("age_from", decade), traits, CHURN.target)

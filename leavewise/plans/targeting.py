@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leavewise.operators import calibration
 from leavewise.operators import targeting as T
-from leavewise.operators.metrics import valid_scores
-from leavewise.session import work_path
+from leavewise.operators.metrics import attach_labels, valid_scores
+from leavewise.session import stored, work_path
 from leavewise.sources.tables import read_table
 
 RUN = ["batch_id", "model_name"]
@@ -114,3 +115,21 @@ def targeting_job(
 def contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The targeting job run into a fresh folder under the shared work folder."""
     return targeting_job(spark, data_dir, work_path(spark, "contact_list"))
+
+
+def calibrated_campaign(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Profit per run, model and scenario with scores corrected to observed churn rates, and without.
+
+    The corrections are written to ``output_path``.
+    """
+    scores = stored(run_scores(spark, data_dir), "usable-scores")
+    corrections = calibration.fit_corrections(attach_labels(scores, read_table(spark, data_dir, "bank_customers")))
+    table = calibration.correction_table(spark, corrections)
+    table.write.mode("overwrite").parquet(output_path or work_path(spark, "score-corrections"))
+    return calibration.corrected_campaign_value(calibration.corrected(scores, corrections), scenarios(spark, data_dir), RUN)
+
+
+def profit_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a threshold chosen by a model's earlier runs earns in each run, against 0.5."""
+    labelled = attach_labels(run_scores(spark, data_dir), read_table(spark, data_dir, "bank_customers"))
+    return T.profit_threshold_backtest(stored(labelled, "labelled-scores"), scenarios(spark, data_dir))

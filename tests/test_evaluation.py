@@ -20,6 +20,7 @@ REPORTS = [
     "model_evaluation_by_run",
     "metrics_report_by_model",
     "champion_challenger_by_run",
+    "challenger_wins_over_time",
 ]
 
 

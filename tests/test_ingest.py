@@ -12,6 +12,7 @@ REPORTS = {
     "tokenised_uploads": I.tokenised_uploads,
     "upload_headers": I.upload_headers,
     "ingest_job": I.ingest_job,
+    "refreshed_extract": I.refreshed_extract,
 }
 
 
@@ -92,3 +93,32 @@ def test_export_round_trip_is_the_input(spark, sf01):
     assert back.count() == src.count()
     assert nan_free(back).exceptAll(nan_free(src)).count() == 0
     assert nan_free(src).exceptAll(nan_free(back)).count() == 0
+
+
+def test_merging_uploads_again_or_in_another_order_changes_nothing(spark, sf01):
+    extract = I.read_table(spark, sf01, "bank_customers")
+    typed, _, _ = C.type_lines(I.uploads(spark, sf01), TRAINING_TYPES, keep=["uploaded_at"])
+    typed = typed.where("CustomerId IS NOT NULL").cache()
+    early, late = typed.where("upload_id % 2 = 0"), typed.where("upload_id % 2 = 1")
+
+    def rows(df):
+        return sorted(map(repr, df.collect()))
+
+    once = I.merge_uploads(extract, typed)
+    assert rows(once) == rows(I.merge_uploads(once, typed))
+    assert rows(once) == rows(I.merge_uploads(I.merge_uploads(extract, late), early))
+    assert rows(once) == rows(I.merge_uploads(I.merge_uploads(extract, early), late))
+
+
+def test_an_extract_can_be_refreshed_in_place(spark, sf01, tmp_path):
+    uploads = I.uploads(spark, sf01)
+    # A made-up file whose only line names no customer.
+    lines = [",".join(TRAINING_TYPES), "1,,Doe,600,France,Male,40,3,0.0,1,1,1,50000.5,0"]
+    made_up = spark.createDataFrame([(-1, i + 1, line) for i, line in enumerate(lines)], "upload_id long, line_no int, line string")
+    uploads = uploads.unionByName(made_up, allowMissingColumns=True)
+    first = I.refresh_extract(spark, I.read_table(spark, sf01, "bank_customers"), uploads, str(tmp_path))
+    n = first.count()
+    again = I.refresh_extract(spark, first, uploads, str(tmp_path))
+    assert again.count() == n == again.select("CustomerId").distinct().count()
+    unnamed = spark.read.parquet(f"{tmp_path}/quarantine_lines").where("reason = 'no CustomerId'").collect()
+    assert [(r.upload_id, r.line_no) for r in unnamed] == [(-1, 2)]

@@ -12,6 +12,7 @@ REPORTS = {
     "class_histograms": PP.class_histograms,
     "class_histograms_shared": PP.class_histograms_shared,
     "correlation_matrix": PP.correlation_matrix,
+    "high_risk_segments": PP.high_risk_segments,
     "churned_balances": PP.churned_balances,
     "balanced_weights": PP.balanced_weights,
     "label_projection": PP.label_projection,

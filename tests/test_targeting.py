@@ -17,6 +17,7 @@ REPORTS = {
     "random_outreach_by_run": P.random_outreach_by_run,
     "profit_by_list_size_by_run": P.profit_by_list_size_by_run,
     "contact_list": P.contact_list,
+    "profit_threshold_backtest": P.profit_threshold_backtest,
 }
 
 
