@@ -42,6 +42,8 @@ from leavewise.schema import CHURN, FeatureSchema
 
 MAX_TREE_DEPTH = 30
 ROWS_PER_PARTITION = 50_000
+# A forest grows all its trees in one pass, so each row counts once per tree.
+TREE_ROWS_PER_PARTITION = 250_000
 MODEL_COLUMNS = ("features", "rawPrediction", "probability", "prediction")
 LEAVES_TO_DEPTH = {15: 4, 31: 5, 63: 6}
 
@@ -150,7 +152,13 @@ def make_estimator(kind: str, params: dict, prepared: Prepared, seed: int = 42):
 
 def fit(kind: str, params: dict, prepared: Prepared, seed: int = 42) -> PipelineModel:
     """Fit one candidate on prepared rows; the result includes the preprocessing."""
-    model = make_estimator(kind, params, prepared, seed).fit(prepared.data)
+    data = prepared.data
+    if kind == "random_forest":
+        key = data.columns[0]
+        parts = math.ceil(data.count() * int(params.get("n_estimators", 400)) / TREE_ROWS_PER_PARTITION)
+        # Bootstrap samples follow the order of rows, so that order is fixed.
+        data = data.repartition(max(parts, data.rdd.getNumPartitions()), key).sortWithinPartitions(key)
+    model = make_estimator(kind, params, prepared, seed).fit(data)
     return PipelineModel(stages=[*prepared.preprocessing.pipeline_model().stages, model])
 
 
