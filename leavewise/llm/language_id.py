@@ -123,10 +123,13 @@ def _gradients(net: ByteNetwork, x: np.ndarray, y: np.ndarray) -> list[np.ndarra
 
 def training_windows(labelled: DataFrame, per_language: int, per_text: int, seed: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """About ``per_language`` windows of each language, at most ``per_text`` of any one text, taken anywhere in it."""
-    counts = labelled.groupBy("lang").count()
+    ids = labelled.select("doc_id", "lang")
+    counts = ids.groupBy("lang").count()
     share = F.lit(float(per_language) / per_text * 1.2) / F.col("count")
     place = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = labelled.join(counts, "lang").where(place < F.greatest(share, F.lit(0.0))).select("doc_id", "lang", "text")
+    # Only ids are joined with the counts.  A few hundred per language are chosen, so no text is moved.
+    few = ids.join(counts, "lang").where(place < F.greatest(share, F.lit(0.0))).select("doc_id").distinct()
+    chosen = labelled.join(F.broadcast(few), "doc_id", "left_semi").select("doc_id", "lang", "text")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

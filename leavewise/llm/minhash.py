@@ -224,9 +224,9 @@ def _slot_counts(docs: DataFrame, size: int) -> np.ndarray:
         slots = np.flatnonzero(counts)
         yield pd.DataFrame({"slot": slots, "n": counts[slots]})
 
-    found = docs.select("text").mapInPandas(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
+    found = docs.select("text").mapInPandas(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
     counts = np.ones(SLOTS, np.int64)
-    counts[found["slot"].to_numpy(np.int64)] = found["n"]
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
