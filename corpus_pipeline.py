@@ -38,20 +38,28 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     return stored(ordered.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
 
 
+def only(rows: DataFrame, kept: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows whose key is in ``kept (doc_id)``.
+
+    The keys are written first.  Spark then knows their size, and while they are few
+    it sends them to the texts instead of moving the texts.
+    """
+    return rows.join(stored(kept.select(F.col("doc_id").alias("row_key")), "kept-rows"), "row_key", "left_semi").select(columns)
+
+
 def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text."""
     table = f"text_digests_{uuid.uuid4().hex}"
     exact_dedup.open_index(spark, table, work_path(spark, "text-digests"))
     rows = with_row_keys(docs)
-    kept = exact_dedup.deduplicate(rows, table, doc_id="row_key").where("kept").select(F.col("doc_id").alias("row_key"))
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    return only(rows, exact_dedup.deduplicate(rows, table, doc_id="row_key").where("kept"), docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares at least 80% of its five-word shingles."""
     rows = with_row_keys(docs)
     groups = minhash.near_duplicates(rows, shingle_words=5, percent=80, doc_id="row_key")
-    return rows.join(groups.where("kept").select(F.col("doc_id").alias("row_key")), "row_key", "left_semi").select(docs.columns)
+    return only(rows, groups.where("kept"), docs.columns)
 
 
 def with_mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
