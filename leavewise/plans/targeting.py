@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leavewise.operators import calibration
+from leavewise.operators import calibration, contacts
 from leavewise.operators import targeting as T
 from leavewise.operators.metrics import attach_labels, valid_scores
 from leavewise.session import stored, work_path
@@ -133,3 +133,23 @@ def profit_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a threshold chosen by a model's earlier runs earns in each run, against 0.5."""
     labelled = attach_labels(run_scores(spark, data_dir), read_table(spark, data_dir, "bank_customers"))
     return T.profit_threshold_backtest(stored(labelled, "labelled-scores"), scenarios(spark, data_dir))
+
+
+def _standing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's latest score of a run, without those of the model that is only on trial."""
+    return contacts.latest_scores(read_table(spark, data_dir, "churn_scores").where("model_name <> 'hgb_challenger'"))
+
+
+def contact_plan(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Each run's contacts among its highest risks, without customers contacted in the 12 runs before.
+
+    The lists are stored under ``output_path``, one folder per run.
+    """
+    ranked = contacts.rank_runs(_standing_scores(spark, data_dir), work_path(spark, "ranked-runs"))
+    return contacts.plan_contacts(ranked, output_path or work_path(spark, "contact-plan"))
+
+
+def contact_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A call, a standard contact, an e-mail or nothing for each customer, within the price of a run's top-10% list."""
+    kinds = scenarios(spark, data_dir).where(F.col("scenario").isin("high_touch", "baseline", "digital_only"))
+    return contacts.mix_contacts(stored(_standing_scores(spark, data_dir), "latest-scores"), kinds)
