@@ -20,9 +20,10 @@ from leavewise.operators.explain import odds_ratios, permutation_importance, ris
 from leavewise.operators.ordering import rank_in_groups
 from leavewise.operators.sampling import stratified_split
 from leavewise.plans import training as TR
+from leavewise.plans.ingest import refreshed_extract
 from leavewise.plans.profiling import customers
 from leavewise.schema import CHURN
-from leavewise.session import work_path
+from leavewise.session import stored, work_path
 from leavewise.sources import stores as S
 from leavewise.sources.tables import read_table
 
@@ -173,6 +174,22 @@ def requests_scored_without_gender_and_age(spark: SparkSession, data_dir: str) -
     return scored.select("request_id", "churn_proba", "churn_pred")
 
 
+def retrained_model(spark: SparkSession, data_dir: str, kind: str = "hgb", deployment: str | None = None) -> DataFrame:
+    """Retrain on the extract merged with all uploads; the new model replaces the one in use only if it ranks better.
+
+    The model in use is fitted on the extract without uploads.  Both learn from the
+    same customers and are compared on others.
+    """
+    deployment = deployment or work_path(spark, "deployed-model")
+    merged = stored(stratified_split(refreshed_extract(spark, data_dir), CHURN.key, CHURN.target), "split-merged-extract")
+    train, valid, test = (merged.where(F.col("split") == s).drop("split") for s in ("train", "valid", "test"))
+    before = stored(customers(spark, data_dir).join(train.select(CHURN.key), CHURN.key, "left_semi"), "extract-before-uploads")
+    TR.deploy_first_model(spark, before, valid, deployment, kind)
+    compared = TR.retrain_and_promote(spark.newSession(), train, valid, test, deployment, kind)
+    fit_rows = F.when(F.col("version") == "new", F.lit(train.count())).otherwise(F.lit(before.count())).cast("long")
+    return compared.select("version", fit_rows.alias("fit_rows"), "threshold", "test_rows", "roc_auc", "in_use")
+
+
 def request_contact_list(
     spark: SparkSession, data_dir: str, fraction: float = 0.10, scenario: str = "baseline", output_path: str | None = None
 ) -> DataFrame:

@@ -29,8 +29,10 @@ another set of columns.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,18 +214,76 @@ def store_model_run(
 
     The threshold is the grid value with the highest F1 on the validation split.
     """
-    out = RunPaths(output_dir)
     validate_training_columns(customers, schema)
     split = stored(stratified_split(customers.dropDuplicates([schema.key]), schema.key, schema.target, seed), "split-customers")
-    model, prepared = MD.fit_pipeline(split.where("split = 'train'").drop("split"), kind, schema=schema, seed=seed)
+    fitted = _fit_with_threshold(split.where("split = 'train'").drop("split"), split.where("split = 'valid'"), kind, schema, seed)
+    return _store_model(spark, *fitted, output_dir, kind, schema)
+
+
+def _fit_with_threshold(train: DataFrame, valid: DataFrame, kind: str, schema: FeatureSchema, seed: int) -> tuple[PipelineModel, float]:
+    model, prepared = MD.fit_pipeline(train, kind, schema=schema, seed=seed)
     prepared.data.unpersist()
-    chosen = M.best_f1_threshold(_labelled(model, split.where("split = 'valid'"), schema), ["_g"]).first()
+    chosen = M.best_f1_threshold(_labelled(model, valid, schema), ["_g"]).first()
+    return model, float(chosen["threshold"]) if chosen else grid_value(0)
+
+
+def _store_model(spark: SparkSession, model: PipelineModel, threshold: float, output_dir: str, kind: str, schema: FeatureSchema) -> RunPaths:
+    out = RunPaths(output_dir)
     S.save_model(model, out.best_model)
-    S.write_threshold(spark, kind, float(chosen["threshold"]) if chosen else grid_value(0), out.best_threshold)
+    S.write_threshold(spark, kind, threshold, out.best_threshold)
     S.write_manifest(spark, schema, out.feature_schema)
     return out
 
 
+def model_in_use(spark: SparkSession, deployment: str) -> RunPaths:
+    """The stored model, threshold and manifest that the folder ``deployment`` has in use."""
+    return RunPaths(f"{deployment.rstrip('/')}/{S.version_in_use(spark, RunPaths(deployment).in_use)}")
+
+
+def deploy_first_model(
+    spark: SparkSession, train: DataFrame, valid: DataFrame, deployment: str, kind: str = "hgb", schema: FeatureSchema = CHURN, seed: int = 42
+) -> None:
+    """Fit a model on ``train``, choose its threshold on ``valid``, and put both to use in ``deployment``."""
+    fitted = _fit_with_threshold(train, valid, kind, schema, seed)
+    _promote(spark, fitted, deployment, kind, schema)
+
+
+def _promote(spark: SparkSession, fitted: tuple[PipelineModel, float], deployment: str, kind: str, schema: FeatureSchema) -> None:
+    """Store a version of its own first and then name it, so that a failure in between leaves the old one in use."""
+    version = f"version-{uuid.uuid4().hex[:12]}"
+    _store_model(spark, *fitted, f"{deployment.rstrip('/')}/{version}", kind, schema)
+    S.use_version(spark, version, RunPaths(deployment).in_use)
+
+
+def retrain_and_promote(
+    spark: SparkSession,
+    train: DataFrame,
+    valid: DataFrame,
+    test: DataFrame,
+    deployment: str,
+    kind: str = "hgb",
+    schema: FeatureSchema = CHURN,
+    seed: int = 42,
+) -> DataFrame:
+    """Fit a new model and put it to use if it ranks ``test`` strictly better than the one in use.
+
+    Otherwise nothing is stored.  The model in use must not have seen ``test``
+    either.  Returns ``version`` ('current', 'new'), ``threshold``, ``test_rows``,
+    ``roc_auc`` (null when ``test`` lacks a class) and ``in_use``.
+    """
+    old = model_in_use(spark, deployment)
+    fitted = _fit_with_threshold(train, valid, kind, schema, seed)
+    models = {"current": (S.load_model(old.best_model), S.read_threshold(spark, old.best_threshold)), "new": fitted}
+    tested = [_labelled(model, test, schema).withColumn("version", F.lit(v)) for v, (model, _) in models.items()]
+    found = {r.version: (r.n, r.roc_auc) for r in M.roc_auc(tested[0].unionByName(tested[1]), ["version"]).collect()}
+    auc = {v: found.get(v, (0, None))[1] for v in models}
+    better = None not in auc.values() and auc["new"] > auc["current"]
+    if better:
+        _promote(spark, fitted, deployment, kind, schema)
+    rows = [(v, models[v][1], found.get(v, (0, None))[0], auc[v], better == (v == "new")) for v in models]
+    return spark.createDataFrame(rows, "version string, threshold double, test_rows long, roc_auc double, in_use boolean")
+
+
 def score_requests(
     spark: SparkSession, model_path: str, threshold_path: str | None, rows: DataFrame, manifest_path: str | None = None
 ) -> DataFrame:

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from leavewise.operators.sampling import stratified_split
 from leavewise.plans import modeling, training
-from leavewise.session import work_path
+from leavewise.session import stored, work_path
 from leavewise.sources.csv import split_fields
 from leavewise.sources.tables import read_table
 
@@ -93,3 +94,25 @@ def test_a_model_keeps_to_its_own_manifest(spark, sf01):
     assert scores(requests) == scores(requests.drop("Gender", "Age")) == scores(requests.withColumn("Age", F.lit(None).cast("long")))
     with pytest.raises(ValueError, match="Tenure"):
         scores(requests.drop("Tenure"))
+
+
+def test_a_retrained_model_is_used_only_if_it_ranks_better(spark, sf01):
+    rows = stored(stratified_split(read_table(spark, sf01, "bank_customers").dropDuplicates(["CustomerId"]), "CustomerId", "Exited"), "split")
+    train, valid, test = (rows.where(F.col("split") == s).drop("split") for s in ("train", "valid", "test"))
+    # Made-up labels that contradict the real ones make a model that ranks badly.
+    wrong = train.withColumn("Exited", 1 - F.col("Exited"))
+    deployment = work_path(spark, "deployment")
+    training.deploy_first_model(spark, wrong, valid, deployment, "logreg")
+    bad = training.model_in_use(spark, deployment).root
+
+    won = {r.version: r for r in training.retrain_and_promote(spark.newSession(), train, valid, test, deployment, "logreg").collect()}
+    good = training.model_in_use(spark.newSession(), deployment)
+    assert won["new"].in_use and not won["current"].in_use and won["new"].roc_auc > 0.7 > won["current"].roc_auc and good.root != bad
+    assert won["new"].test_rows == won["current"].test_rows == test.count()
+
+    for data in (wrong, train):  # a worse model, then an equal one
+        lost = {r.version: r for r in training.retrain_and_promote(spark, data, valid, test, deployment, "logreg").collect()}
+        assert lost["current"].in_use and not lost["new"].in_use and lost["current"].threshold == won["new"].threshold
+        assert training.model_in_use(spark, deployment).root == good.root
+    one_class = training.retrain_and_promote(spark, train, valid, test.where("Exited = 0"), deployment, "logreg").collect()
+    assert [(r.version, r.roc_auc, r.in_use) for r in one_class] == [("current", None, True), ("new", None, False)]
