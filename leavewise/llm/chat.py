@@ -101,8 +101,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 class _Digest:
     """What is read back of one conversation, turn by turn."""
 
-    def __init__(self, conv_id: int):
-        self.conv_id, self.turns, self.loss_chars, self.chars = conv_id, 0, 0, 0
+    def __init__(self, conv_id: int, unnamed: bool):
+        self.conv_id, self.turns, self.loss_chars, self.chars = (conv_id, unnamed), 0, 0, 0
         self.all, self.loss = hashlib.sha256(), hashlib.sha256()
 
     def add(self, formatted: str) -> None:
@@ -116,7 +116,7 @@ class _Digest:
                 self.loss.update(text.encode("utf-8", "surrogatepass"))
 
     def row(self) -> tuple:
-        return self.conv_id, self.turns, self.all.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars
+        return *self.conv_id, self.turns, self.all.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -127,22 +127,25 @@ def read_back(formatted: DataFrame) -> DataFrame:
     without escapes.  A conversation's turns pass through one task in order, a
     turn at a time, as its digest needs; they are never held together.  Turns
     with equal numbers are ordered by role and text, null numbers come first.
+    Turns without a ``conv_id`` are one conversation.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now = None
         for batch in batches:
             done = []
-            for conv_id, text in zip(batch["conv_id"], batch["formatted"]):
-                if now is None or now.conv_id != conv_id:
+            for conv_id, unnamed, text in zip(batch["conv_id"], batch["unnamed"], batch["formatted"]):
+                if now is None or now.conv_id != (conv_id, unnamed):
                     done += [now.row()] if now else []
-                    now = _Digest(conv_id)
+                    now = _Digest(conv_id, unnamed)
                 now.add(text)
             yield pd.DataFrame(done, columns=names)
         if now:
             yield pd.DataFrame([now.row()], columns=names)
 
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    names = ["conv_id", "unnamed", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return ordered.select(F.col("conv_id").cast("long"), "formatted").mapInPandas(run, schema)
+    schema = "conv_id long, unnamed boolean, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    known = F.coalesce(F.col("conv_id").cast("long"), F.lit(0)).alias("conv_id")
+    found = ordered.select(known, F.col("conv_id").isNull().alias("unnamed"), "formatted").mapInPandas(run, schema)
+    return found.withColumn("conv_id", F.when(~F.col("unnamed"), F.col("conv_id"))).drop("unnamed")

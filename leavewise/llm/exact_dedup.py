@@ -40,6 +40,8 @@ def deduplicate(docs: DataFrame, table: str, buckets: int = 64, doc_id: str = "d
     earlier batch already holds the text: then that earlier document stays and
     the whole group goes.  ``group_size`` counts the batch's rows of the text.
     Null texts count as empty.  Rows that repeat a ``doc_id`` keep one row each.
+    A row without an id goes if another one with its text has an id.  Rows without
+    ids can't be told apart, so if none of a text has one, they all stay.
     Other columns of the input are not read, so their names cannot clash.
     """
     spark = docs.sparkSession

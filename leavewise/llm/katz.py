@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leavewise.llm.tables import mixed, stored
+from leavewise.llm.tables import by_row, mixed, stored
 from leavewise.llm.words import word_hashes
 
 START, END = np.uint64(1), np.uint64(2)
@@ -121,9 +121,13 @@ def score(docs: DataFrame, model: tuple[DataFrame, DataFrame, dict[str, float]])
 
     ``score`` is the model's log10 probability of the whole text and its end.
     ``base_score`` is that of single words with one added to each count.  A null
-    or blank text is its end alone.  An empty training set knows no words.  Ids
-    must be unique.
+    or blank text is its end alone.  An empty training set knows no words.  Rows
+    whose id is null or repeated are scored one by one.
     """
+    return by_row(docs.select("doc_id", "text"), lambda rows: _score(rows, model))
+
+
+def _score(docs: DataFrame, model: tuple[DataFrame, DataFrame, dict[str, float]]) -> DataFrame:
     words, pairs, totals = model
     start = words.where(F.col("word") == int(START)).first()
     start_weight = start["log_a"] if start else 0.0

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.llm.components import components
-from leavewise.llm.tables import mixed, stored
+from leavewise.llm.tables import by_row, mixed, stored
 from leavewise.llm.words import shingles, word_hashes
 
 BANDS, ROWS = 42, 6
@@ -132,12 +132,17 @@ def near_duplicates(
     bands are laid out).  ``component_id`` is the smallest id that links reach,
     and the document of that id is ``kept``.  A document with fewer words is one
     shingle.  One without words, or null, has none and is linked with nothing.
-    Documents with equal sets are linked without being paired.  Other columns of
-    the input are not read.
+    Documents with equal sets are linked without being paired.  Rows without an id
+    come after all others, and one row of a group is kept even if ids repeat.
+    Other columns of the input are not read.
     """
     if not 80 <= percent <= 100:
         raise ValueError("percent must be from 80 to 100")
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return by_row(docs, lambda rows: _near_duplicates(rows, shingle_words, percent), ["doc_id", "component_id"])
+
+
+def _near_duplicates(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     sketches = stored(_sketches(docs, shingle_words), "sketches")
     sets = sketches.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     firsts = stored(sketches.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), "distinct-sets")

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leavewise.llm.tables import mixed, stored
+from leavewise.llm.tables import by_row, mixed, stored
 
 LENGTH = 100
 GRAM = 16
@@ -242,10 +242,14 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     A byte is removed if it lies in a string of 100 bytes that also begins
     earlier: in a document with a smaller id, or before in the same one.  Strings
     are judged on the input, not on what is left, and never cross documents.
-    ``kept_bytes`` may split a character.  A null text is empty.  Ids must be
-    unique.
+    ``kept_bytes`` may split a character.  A null text is empty.  Rows without an
+    id come after all others, and rows that share an id are separate documents.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return by_row(docs, _without_repeats)
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -32,8 +32,8 @@ def tokenizer_file() -> str:
 
 
 def fold(folds: int) -> F.Column:
-    """The document's fold: CRC-32 of its id, written as text, modulo ``folds``."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+    """The document's fold: CRC-32 of its id, written as text, modulo ``folds``; a null id counts as empty text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
