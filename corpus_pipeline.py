@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leavewise.llm import bpe, exact_dedup, language_id, minhash, mixing
 from leavewise.llm.reports import fold, tokenizer_file
-from leavewise.llm.tables import stored
+from leavewise.llm.tables import stored, with_row_keys
 from leavewise.session import work_path
 from leavewise.sources.tables import read_table
 
@@ -25,19 +25,6 @@ def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, a number of each row's own, in the order of ``doc_id``.
-
-    Ids that are unique and not null serve as they are.  Otherwise rows are
-    numbered in a stored copy, so that every later reading finds the same numbers.
-    """
-    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL")
-    if unclear.isEmpty():
-        return docs.withColumn("row_key", F.col("doc_id"))
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return stored(ordered.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
-
-
 def only(rows: DataFrame, kept: DataFrame, columns: list[str]) -> DataFrame:
     """The rows whose key is in ``kept (doc_id)``.
 
