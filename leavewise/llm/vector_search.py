@@ -10,7 +10,6 @@ query's k-th best.  Candidates that survive are scored exactly.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,12 +38,22 @@ def rotation(size: int, seed: int = 3) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))[0]
 
 
+def _nearest_centres(x: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of each unit vector's ``count`` nearest centres, nearest first; works in blocks of rows."""
+    found = []
+    for lo in range(0, len(x), BLOCK_ROWS):
+        near = -(x[lo : lo + BLOCK_ROWS] @ centres.T)
+        some = np.argpartition(near, count - 1, axis=1)[:, :count]
+        found.append(np.take_along_axis(some, np.take_along_axis(near, some, axis=1).argsort(axis=1), axis=1))
+    return np.concatenate(found) if found else np.empty((0, count), np.int64)
+
+
 def fit_centres(sample: np.ndarray, lists: int, rounds: int = 10, seed: int = 3) -> np.ndarray:
     """Spherical k-means on unit vectors."""
     rng = np.random.default_rng(seed)
     centres = sample[rng.choice(len(sample), lists, replace=len(sample) < lists)]
     for _ in range(rounds):
-        nearest = (sample @ centres.T).argmax(axis=1)
+        nearest = _nearest_centres(sample, centres, 1)[:, 0]
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, sample)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -52,6 +61,25 @@ def fit_centres(sample: np.ndarray, lists: int, rounds: int = 10, seed: int = 3)
     return centres
 
 
+def lists_to_probe(sample: np.ndarray, centres: np.ndarray, k: int, share_found: float, queries: int = 1000, seed: int = 3) -> int:
+    """How many of the nearest lists hold ``share_found`` of the true ``k`` nearest neighbours within the sample.
+
+    Measured for at most ``queries`` rows of the sample.  Neighbours in a sample lie
+    farther away than those among all rows, so the answer errs towards more lists.
+    """
+    chosen = np.random.default_rng(seed).permutation(len(sample))[:queries]
+    home = _nearest_centres(sample, centres, 1)[:, 0]
+    k, needed = min(k, len(sample) - 1), []
+    for lo in range(0, len(chosen) if k > 0 else 0, 100):
+        rows = chosen[lo : lo + 100]
+        score = sample[rows] @ sample.T
+        score[np.arange(len(rows)), rows] = -np.inf
+        neighbours = np.argpartition(-score, k - 1, axis=1)[:, :k]
+        place = _nearest_centres(sample[rows], centres, len(centres)).argsort(axis=1)
+        needed.append(np.take_along_axis(place, home[neighbours], axis=1).ravel() + 1)
+    return int(np.quantile(np.concatenate(needed), share_found, method="higher")) if needed else len(centres)
+
+
 def _best(rows: list[np.ndarray], k: int) -> list[np.ndarray]:
     """Of ``query, id, score`` each query's ``k`` best, ties to the smaller id."""
     query, ids, score = (np.concatenate(c) for c in zip(*rows))
@@ -96,7 +124,7 @@ def nearest(
     vectors: DataFrame,
     is_query: F.Column,
     k: int = 5,
-    probed_share: float = 0.7,
+    share_found: float = 0.95,
     sample_rows: int = 100_000,
     vec_id: str = "vec_id",
     vector: str = "embedding",
@@ -105,10 +133,9 @@ def nearest(
 
     The index covers every row.  Only its centres are fitted to a sample, of
     about ``sample_rows`` rows.  There is a list for every 1,024 rows, up to 4,096
-    lists.  A query scans ``probed_share`` of them, 8 at least.  The default finds
-    nine of ten true neighbours even among vectors without clusters; clustered
-    ones need far less.  Large lists, and the queries of popular lists, are cut
-    into blocks.
+    lists.  A query scans as many lists as hold ``share_found`` of the true
+    neighbours within that sample: few where vectors form clusters, most where they
+    have none.  Large lists, and the queries of popular lists, are cut into blocks.
 
     Vectors that are null, zero or of another length than most, or that hold a
     null or a non-finite component, take no part.  Equal scores are ranked by id.
@@ -127,14 +154,15 @@ def nearest(
     lists = min(MAX_LISTS, -(-n // LIST_ROWS))
     place = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(min(1.0, sample_rows / n) * (1 << 30))
     sample = np.array([r["v"] for r in rows.where(place | (F.lit(n) <= sample_rows)).select("v").collect()])
-    probes = min(lists, max(8, math.ceil(probed_share * lists)))
-    centres, turn = fit_centres(_unit(sample), lists), rotation(size)
+    sample = _unit(sample)
+    centres, turn = fit_centres(sample, lists), rotation(size)
+    probes = lists_to_probe(sample, centres, k, share_found)
 
     def deal(probed: int):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for b in batches:
                 if len(b):
-                    near = np.argpartition(-(_unit(np.stack(b["v"])) @ centres.T), probed - 1, axis=1)[:, :probed]
+                    near = _nearest_centres(_unit(np.stack(b["v"])), centres, probed)
                     yield b[["vec_id", "v"]].assign(lists=list(near.astype(np.int32)))
 
         return run

@@ -184,6 +184,24 @@ def test_nearest_vectors_equal_all_pairs(spark):
     assert hits >= 27 and {r.query_id for r in found} == set(range(0, 300, 50))
 
 
+def test_clustered_vectors_need_few_lists_and_spread_ones_most(spark):
+    rng = np.random.default_rng(4)
+    middles = rng.normal(size=(60, 32))
+    data = {"clustered": middles[rng.integers(0, 60, 8000)] + 0.2 * rng.normal(size=(8000, 32)), "spread": rng.normal(size=(8000, 32))}
+    shares = {}
+    for name, x in data.items():
+        u = vector_search._unit(x)
+        centres = vector_search.fit_centres(u, 8)
+        shares[name] = vector_search.lists_to_probe(u, centres, 5, 0.95) / 8
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        found = vector_search.nearest(rows, F.col("vec_id") % 50 == 0).collect()
+        score = u[::50] @ u.T
+        score[np.arange(160), np.arange(0, 8000, 50)] = -9
+        true = np.argsort(-score, axis=1)[:, :5]
+        assert sum(r.vec_id in true[r.query_id // 50] for r in found) >= 0.9 * 800, name
+    assert shares["clustered"] <= 0.25 < shares["spread"]
+
+
 def test_quality_keeps_prose_and_drops_symbols(spark):
     language = prose(3000, 11).split()
     good = [" ".join(random.Random(i).choices(language, k=150)) for i in range(40)]
