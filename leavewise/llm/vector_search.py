@@ -153,7 +153,7 @@ def nearest(
     rows = rows.where(F.size("v") == size)
     lists = min(MAX_LISTS, -(-n // LIST_ROWS))
     place = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(min(1.0, sample_rows / n) * (1 << 30))
-    sample = np.array([r["v"] for r in rows.where(place | (F.lit(n) <= sample_rows)).select("v").collect()])
+    sample = rows.where(place | (F.lit(n) <= sample_rows)).select("v").toArrow()["v"].combine_chunks().flatten().to_numpy().reshape(-1, size)
     sample = _unit(sample)
     centres, turn = fit_centres(sample, lists), rotation(size)
     probes = lists_to_probe(sample, centres, k, share_found)
