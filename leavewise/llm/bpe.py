@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -130,10 +131,14 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFram
     definition = _definition(tokenizer_path)
 
     @arrow_udf("array<int>")
-    def token_ids(words: pa.Array) -> pa.Array:
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _word_table(definition)
-        parts = [_encode_texts(words.slice(at, TEXTS_AT_ONCE), table) for at in range(0, len(words), TEXTS_AT_ONCE)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        for words in batches:
+            parts = [_encode_texts(words.slice(at, TEXTS_AT_ONCE), table) for at in range(0, len(words), TEXTS_AT_ONCE)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            del words, parts
+        # The worker may stay idle while other stages run, so it gives back what Arrow holds in reserve.
+        pa.default_memory_pool().release_unused()
 
     words = F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+")
     return docs.withColumn("token_ids", token_ids(F.array_remove(words, "")))
