@@ -213,6 +213,14 @@ def test_quality_keeps_prose_and_drops_symbols(spark):
     assert np.allclose(probabilities.sum(axis=1), 1, atol=1e-4)
 
 
+def test_quality_model_is_fitted_to_all_trusted_documents(spark):
+    text = F.translate(F.concat_ws(" ", F.sha2(F.col("id").cast("string"), 256), "id"), "0123456789", "ghijklmnop")
+    docs = spark.range(20_500).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"))
+    whole = quality.with_perplexity(docs.where("doc_id < 50"), quality.fit(docs))
+    found = quality.assess(docs, docs.select("doc_id")).where("doc_id < 50")
+    assert {r.doc_id: r.perplexity for r in found.collect()} == {r.doc_id: r.perplexity for r in whole.collect()}
+
+
 def test_languages_are_told_apart_on_held_out_text(spark):
     texts = [(i, prose(80, i, "abcdefgh" if i % 2 else "mnopqrst"), "xx" if i % 2 else "yy") for i in range(120)]
     docs = spark.createDataFrame(texts + [(200, None, "xx"), (201, "123 !", None)], "doc_id long, text string, lang string")
