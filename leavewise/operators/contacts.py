@@ -32,6 +32,15 @@ def rank_runs(scores: DataFrame, path: str) -> DataFrame:
     return scores.sparkSession.read.schema(ranked.schema).parquet(path)
 
 
+def without_customers(free: DataFrame, contacted: DataFrame) -> DataFrame:
+    """The scores of customers who are not in ``contacted``.
+
+    Both sides are shuffled.  A broadcast would pass through the driver, once for each
+    planned run, and take more of its memory the larger the runs are.
+    """
+    return free.join(contacted.select("CustomerId").hint("merge"), "CustomerId", "left_anti")
+
+
 def plan_contacts(ranked: DataFrame, path: str, fraction: float = 0.10, pause: int = 12, since: int | None = None) -> DataFrame:
     """Contact the highest-risk ``fraction`` of each run, but nobody contacted in the ``pause`` runs before.
 
@@ -51,7 +60,7 @@ def plan_contacts(ranked: DataFrame, path: str, fraction: float = 0.10, pause: i
             continue
         free = ranked.where(F.col("batch_id") == run.batch_id)
         if recent := lists[max(0, i - pause) : i]:
-            free = free.join(spark.read.schema(columns).parquet(*recent).select("CustomerId"), "CustomerId", "left_anti")
+            free = without_customers(free, spark.read.schema(columns).parquet(*recent))
         # The list ends within one of at most STEPS ranges of ranks, so only that range is put in order.
         free = free.withColumn("_step", F.floor((F.col("rank") - 1) * STEPS / F.col("n")))
         left, last = run.k, STEPS

@@ -46,6 +46,13 @@ def test_plan_equals_plain_planning_and_continues_from_stored_lists(spark):
     assert contacts.plan_contacts(empty, work_path(spark, "plan")).count() == 0
 
 
+def test_lists_of_contacts_do_not_pass_through_the_driver(spark):
+    scores = spark.createDataFrame([(1, c, c, 0.5) for c in range(9)], SCORES)
+    left = contacts.without_customers(scores, scores.where("CustomerId < 7"))
+    assert sorted(r.CustomerId for r in left.collect()) == [7, 8]
+    assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_plan_of_the_score_log(spark, odd):
     columns = ["batch_id", "CustomerId", "score_id", "churn_proba"]
     rows = contacts.latest_scores(read_table(spark, odd, "churn_scores").where("model_name <> 'hgb_challenger'")).select(columns).collect()
