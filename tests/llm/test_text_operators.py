@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -64,6 +65,15 @@ def test_word_table_that_starts_afresh_gives_the_same_ids(monkeypatch):
             assert table.ids[start : start + length].tolist() == table.tokenizer.encode(word, add_special_tokens=False).ids
 
 
+def test_hashing_words_takes_little_memory():
+    texts = [prose(400, seed) for seed in range(1000)]
+    tracemalloc.start()
+    assert sum(map(len, word_hashes(texts))) == 400_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000, peak
+
+
 def test_suffixes_of_many_texts_are_sorted():
     rng = random.Random(4)
     for _ in range(50):
