@@ -9,6 +9,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,15 @@ def test_word_table_that_starts_afresh_gives_the_same_ids(monkeypatch):
             assert table.ids[start : start + length].tolist() == table.tokenizer.encode(word, add_special_tokens=False).ids
 
 
+def test_words_are_split_a_slice_of_texts_at_a_time():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        table = bpe.WordTable(bpe._tokenizer(f.read()))
+    texts = [" one  two\n", "", " \t\x0b", "a\x1cb\x85c", "\x0ctwo\r\none"]
+    for part in (texts, texts[1:3]):
+        ids = bpe._encode_texts(pa.array(part), table).to_pylist()
+        assert ids == [table.tokenizer.encode(t, add_special_tokens=False).ids for t in part]
+
+
 def test_hashing_words_takes_little_memory():
     texts = [prose(400, seed) for seed in range(1000)]
     tracemalloc.start()
